@@ -62,17 +62,19 @@ def reconcile_delay_flags(df: DataFrame) -> DataFrame:
     return df.withColumns({f: repaired_flag(F.col(f), F.col(m)) for f, m in FLAG_REPAIRS})
 
 
-def normalize_rows(clean: DataFrame) -> DataFrame:
-    """The 43 normalized columns from cleaned flights, one row per cleaned row."""
-    return (
+def normalize_rows(clean: DataFrame, repair_flags: bool = True) -> DataFrame:
+    """The 43 normalized columns from cleaned flights, one row per cleaned row. With
+    `repair_flags` off, cancelled delays are nulled but the delay flags are left as reported."""
+    out = (
         clean.transform(date_parts)
         .transform(fix_midnight_clocks)
         .transform(extract_hours)
         .transform(add_time_bucket)
         .transform(null_cancelled_delays)
-        .transform(reconcile_delay_flags)
-        .select(*NORMALIZED_COLUMNS)
     )
+    if repair_flags:
+        out = out.transform(reconcile_delay_flags)
+    return out.select(*NORMALIZED_COLUMNS)
 
 
 def roll_midnight_departures(df: DataFrame, anchor: str = "crs_dep_time") -> DataFrame:
