@@ -62,9 +62,10 @@ def reconcile_delay_flags(df: DataFrame) -> DataFrame:
     return df.withColumns({f: repaired_flag(F.col(f), F.col(m)) for f, m in FLAG_REPAIRS})
 
 
-def normalize_rows(clean: DataFrame, repair_flags: bool = True) -> DataFrame:
-    """The 43 normalized columns from cleaned flights, one row per cleaned row. With
-    `repair_flags` off, cancelled delays are nulled but the delay flags are left as reported."""
+def normalize_rows(clean: DataFrame, repair_flags: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 43 normalized columns from cleaned flights, one row per cleaned row, after any
+    `keep` columns. With `repair_flags` off, cancelled delays are nulled but the delay flags
+    are left as reported."""
     out = (
         clean.transform(date_parts)
         .transform(fix_midnight_clocks)
@@ -74,7 +75,7 @@ def normalize_rows(clean: DataFrame, repair_flags: bool = True) -> DataFrame:
     )
     if repair_flags:
         out = out.transform(reconcile_delay_flags)
-    return out.select(*NORMALIZED_COLUMNS)
+    return out.select(*keep, *NORMALIZED_COLUMNS)
 
 
 def roll_midnight_departures(df: DataFrame, anchor: str = "crs_dep_time") -> DataFrame:

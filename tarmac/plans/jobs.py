@@ -92,7 +92,7 @@ def merge_new_rows(spark: SparkSession, stored_path: str, new_raw: DataFrame) ->
     leaves the stored table as it was. Returns the number of rows appended.
     """
     stored_keys = spark.read.schema(CLEAN_SCHEMA).parquet(stored_path).select(*KEY)
-    additions = clean_rows(new_raw).join(stored_keys, list(KEY), "left_anti")
+    additions = clean_rows(new_raw).join(stored_keys, list(KEY), "left_anti").select(*FLIGHT_COLUMNS)
     additions = additions.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         require_valid(additions)
