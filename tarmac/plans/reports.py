@@ -14,6 +14,7 @@ from tarmac.functions.delay import distance_group
 from tarmac.operators import analytics as an
 from tarmac.operators import distribution as dist
 from tarmac.operators import features as ft
+from tarmac.operators import model as mdl
 from tarmac.plans.stages import normalized_flights
 from tarmac.sources.lookups import checked_airports, checked_lookup, code_lookups, lookup_from_code_tables
 from tarmac.sources.tables import airports, code_tables
@@ -275,3 +276,8 @@ def approx_route_delay_percentiles(spark: SparkSession, tables_dir: str) -> Data
 def approx_distinct_flight_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct flight numbers per carrier."""
     return dist.approx_distinct_flight_numbers(normalized_flights(spark, tables_dir))
+
+
+def late_arrival_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late-arrival probability of every 2024 flight from a model learned on 2023 flights."""
+    return mdl.late_arrival_model(normalized_flights(spark, tables_dir))
