@@ -62,26 +62,41 @@ def clean_flights_job(raw: DataFrame, output_path: str, strict: bool = False) ->
     return write_validated(rows, output_path)
 
 
+def _write(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Overwrite `path`; with `partition_by`, rows are first shuffled on the partition columns
+    plus the flight key, so each task writes a few large files per partition rather than
+    every task writing a small file into every partition."""
+    if partition_by:
+        df = df.repartition(*partition_by, *KEY).write.mode("overwrite").partitionBy(*partition_by)
+    else:
+        df = df.write.mode("overwrite")
+    df.parquet(path)
+
+
 def normalize_flights_job(
     spark: SparkSession, cleaned_path: str, output_path: str, partition_by: tuple[str, ...] = ()
 ) -> DataFrame:
     """Read the stored cleaned table, normalize it and overwrite the normalized table
     (optionally partitioned, e.g. by year and month for date pruning). Returns the stored rows."""
     cleaned = spark.read.schema(CLEAN_SCHEMA).parquet(cleaned_path)
-    writer = normalize_rows(cleaned).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(output_path)
+    _write(normalize_rows(cleaned), output_path, partition_by)
     return spark.read.parquet(output_path).select(*NORMALIZED_COLUMNS)
 
 
 def raw_to_normalized_job(
     spark: SparkSession, raw: DataFrame, cleaned_path: str, normalized_path: str, partition_by: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Clean, validate and store, then normalize the stored rows and store them: both stages
-    in one job. A failed gate raises before either table is written."""
-    clean_flights_job(raw, cleaned_path)
-    return normalize_flights_job(spark, cleaned_path, normalized_path, partition_by)
+    """Clean, validate and store, then normalize and store: both stages in one job, from one
+    computation of the cleaned rows (persisted across the gate and both writes). A failed
+    gate raises before either table is written."""
+    rows = clean_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        require_valid(rows)
+        rows.write.mode("overwrite").parquet(cleaned_path)
+        _write(normalize_rows(rows), normalized_path, partition_by)
+    finally:
+        rows.unpersist()
+    return spark.read.parquet(normalized_path).select(*NORMALIZED_COLUMNS)
 
 
 def merge_new_rows(spark: SparkSession, stored_path: str, new_raw: DataFrame) -> int:
@@ -125,10 +140,10 @@ def clean_flights_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the cleaned table, then the normalized table partitioned by year and month."""
+    """Store the cleaned table, then normalize the stored table into the normalized table."""
     base = run_dir(spark, "normalize")
     clean_flights_job(ontime_rows(spark, tables_dir), f"{base}/cleaned")
-    return normalize_flights_job(spark, f"{base}/cleaned", f"{base}/normalized", ("year", "month"))
+    return normalize_flights_job(spark, f"{base}/cleaned", f"{base}/normalized")
 
 
 def raw_to_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
