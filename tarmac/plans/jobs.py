@@ -103,20 +103,32 @@ def merge_new_rows(spark: SparkSession, stored_path: str, new_raw: DataFrame) ->
     """Append to the stored cleaned table the cleaned new rows whose key it lacks.
 
     Among new rows the first by landing order wins; a stored key is never replaced, so
-    merging the same rows again appends nothing. The append commits as one job: a failure
-    leaves the stored table as it was. Returns the number of rows appended.
+    merging the same rows again appends nothing. Only stored keys inside the new rows' flight
+    date span are read (a pushed-down range filter), so the cost of a merge follows the new
+    rows, not the size of the stored table. The append commits as one job: a failure leaves
+    the stored table as it was. Returns the number of rows appended.
     """
-    stored_keys = spark.read.schema(CLEAN_SCHEMA).parquet(stored_path).select(*KEY)
-    additions = clean_rows(new_raw).join(stored_keys, list(KEY), "left_anti").select(*FLIGHT_COLUMNS)
-    additions = additions.persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = clean_rows(new_raw).persist(StorageLevel.MEMORY_AND_DISK)
+    additions = None
     try:
+        first_day, last_day = fresh.agg(F.min("fl_date"), F.max("fl_date")).first()
+        if first_day is None:
+            return 0
+        # Literals as text cast to timestamp_ntz: no time zone touches the bounds.
+        low, high = (F.lit(d.isoformat(sep=" ")).cast("timestamp_ntz") for d in (first_day, last_day))
+        span = F.col("fl_date").between(low, high)
+        stored_keys = spark.read.schema(CLEAN_SCHEMA).parquet(stored_path).filter(span).select(*KEY)
+        additions = fresh.join(stored_keys, list(KEY), "left_anti").select(*FLIGHT_COLUMNS)
+        additions = additions.persist(StorageLevel.MEMORY_AND_DISK)
         require_valid(additions)
         count = additions.count()
         if count:
             additions.write.mode("append").parquet(stored_path)
         return count
     finally:
-        additions.unpersist()
+        if additions is not None:
+            additions.unpersist()
+        fresh.unpersist()
 
 
 def quarantine_job(raw: DataFrame, output_path: str) -> None:
