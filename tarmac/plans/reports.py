@@ -281,3 +281,19 @@ def approx_distinct_flight_numbers(spark: SparkSession, tables_dir: str) -> Data
 def late_arrival_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late-arrival probability of every 2024 flight from a model learned on 2023 flights."""
     return mdl.late_arrival_model(normalized_flights(spark, tables_dir))
+
+
+def route_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch form of the live per-route daily metrics: the six metrics per route and flight day."""
+    flights = normalized_flights(spark, tables_dir).withColumn("flight_day", F.to_date("fl_date"))
+    return an.delay_summary(flights, ("origin_airport_id", "dest_airport_id", "flight_day"))
+
+
+def carrier_daily_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch form of the live per-carrier daily on-time share."""
+    flights = normalized_flights(spark, tables_dir)
+    return (
+        flights.groupBy("op_unique_carrier", F.to_date("fl_date").alias("flight_day"))
+        .agg(F.count("arr_del15").alias("arrived"), F.count_if(F.col("arr_del15") == 0).alias("on_time"))
+        .withColumn("on_time_pct", an.pct(F.col("on_time"), F.col("arrived")))
+    )

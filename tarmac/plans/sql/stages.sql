@@ -26,6 +26,8 @@ conformed AS (
         landed_at,
         file_name,
         line_no,
+        fl_date AS raw_date,
+        op_unique_carrier AS raw_carrier,
         CASE WHEN regexp_full_match(fl_date, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} (AM|PM)')
              THEN try_strptime(fl_date, '%m/%d/%Y %I:%M:%S %p') END AS fl_date,
         upper(CASE WHEN s_carrier IN ('nan', 'NAN') THEN NULL ELSE s_carrier END) AS op_unique_carrier,
@@ -76,7 +78,7 @@ cleaned_ordered AS (
         ORDER BY landed_at, file_name, line_no) = 1
 ),
 cleaned AS (
-    SELECT * EXCLUDE (landed_at, file_name, line_no) FROM cleaned_ordered
+    SELECT * EXCLUDE (landed_at, file_name, line_no, raw_date, raw_carrier) FROM cleaned_ordered
 ),
 normalized AS (
     SELECT

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tarmac.plans import reports, stages
+from tarmac.plans import jobs, quality, reports, stages
 from tarmac.plans.reference import available, reference_sql
 
 from compare import assert_same, duck
@@ -13,7 +13,10 @@ NAMES = available()
 
 
 def spark_report(name):
-    return getattr(reports, name, None) or getattr(stages, name)
+    for module in (reports, quality, jobs, stages):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise LookupError(name)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
