@@ -6,11 +6,12 @@ Every function takes the Spark session and the folder holding `ontime_rows`, `ai
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.clock import time_block
 from tarmac.functions.delay import distance_group
+from tarmac.functions.metrics import SUMMARY_COLUMNS, pct
 from tarmac.operators import analytics as an
 from tarmac.operators import distribution as dist
 from tarmac.operators import features as ft
@@ -54,7 +55,7 @@ def delay_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
     per = an.delay_summary(normalized_flights(spark, tables_dir), ("day_of_week",))
     names = _lookup(spark, tables_dir, "WEEKDAYS").select(F.col("code").alias("_code"), F.col("description").alias("weekday_name"))
     return per.join(names, per["day_of_week"].cast("string") == names["_code"], "left").select(
-        "day_of_week", "weekday_name", *an.SUMMARY_COLUMNS
+        "day_of_week", "weekday_name", *SUMMARY_COLUMNS
     )
 
 
@@ -137,10 +138,10 @@ def delay_group_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights per carrier in each 15-minute arrival delay group, with group descriptions."""
     flights = ft.with_delay_features(normalized_flights(spark, tables_dir))
     per = flights.groupBy("op_unique_carrier", "arr_delay_group").agg(F.count(F.lit(1)).alias("rows"))
-    carrier_total = F.sum("rows").over(an.Window.partitionBy("op_unique_carrier"))
+    carrier_total = F.sum("rows").over(Window.partitionBy("op_unique_carrier"))
     groups = _lookup(spark, tables_dir, "ONTIME_DELAY_GROUPS").select(F.col("code").alias("_code"), "description")
     return (
-        per.withColumn("share_pct", an.pct(F.col("rows"), carrier_total))
+        per.withColumn("share_pct", pct(F.col("rows"), carrier_total))
         .join(groups, per["arr_delay_group"].cast("string") == groups["_code"], "left")
         .select("op_unique_carrier", "arr_delay_group", "description", "rows", "share_pct")
     )
@@ -295,5 +296,5 @@ def carrier_daily_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         flights.groupBy("op_unique_carrier", F.to_date("fl_date").alias("flight_day"))
         .agg(F.count("arr_del15").alias("arrived"), F.count_if(F.col("arr_del15") == 0).alias("on_time"))
-        .withColumn("on_time_pct", an.pct(F.col("on_time"), F.col("arrived")))
+        .withColumn("on_time_pct", pct(F.col("on_time"), F.col("arrived")))
     )
