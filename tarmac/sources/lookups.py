@@ -78,6 +78,12 @@ def decode(
     return df.join(lk, code == F.col(f"_{name}_code"), "left").drop(f"_{name}_code")
 
 
+def broadcast_within(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """`df` marked for broadcast when its measured row count is within `limit` (one count);
+    otherwise unchanged, so the join shuffles and adaptive execution can split skew."""
+    return F.broadcast(df) if df.count() <= limit else df
+
+
 def checked_airports(airports: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """The airport dimension with one row per airport_id (exact copies dropped; of rows that
     disagree, the smallest is kept), marked for broadcast when within `limit` rows."""
