@@ -111,6 +111,12 @@ def drop_null_keys(df: DataFrame, key: Iterable[str] = KEY) -> DataFrame:
     return df.filter(key_is_complete(key))
 
 
+def drop_exact_duplicates(df: DataFrame, columns: Iterable[str] = FLIGHT_COLUMNS) -> DataFrame:
+    """One row per distinct combination of `columns` (nulls compare equal). Spark deduplicates
+    with a partial aggregate, so many copies of one row cost one row per map task."""
+    return df.select(*columns).distinct()
+
+
 def keep_first_per_key(
     df: DataFrame,
     key: Iterable[str] = KEY,

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.parse import parse_flight_date
-from tarmac.operators.cleaning import conform, convert_key, key_is_complete, keep_first_per_key, select_flight_columns
+from tarmac.operators.cleaning import conform, convert_key, drop_exact_duplicates, key_is_complete, keep_first_per_key
 from tarmac.operators.normalization import null_cancelled_delays
 from tarmac.schema import (
     CLOCK_COLUMNS,
@@ -115,7 +115,7 @@ def count_exact_duplicates(raw: DataFrame) -> DataFrame:
 def duplicate_key_rows(raw: DataFrame) -> DataFrame:
     """Flight keys still held by more than one row after conversion, null-key removal and
     exact-duplicate removal; copies = those rows."""
-    rows = conform(raw).filter(key_is_complete()).select(*FLIGHT_COLUMNS).distinct()
+    rows = drop_exact_duplicates(conform(raw).filter(key_is_complete()))
     return rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
 
 

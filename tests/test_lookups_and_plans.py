@@ -76,3 +76,16 @@ def test_reports_read_only_needed_columns(spark, small_dir):
     text = plan_text(reports.route_stats(spark, small_dir))
     read = [line for line in text.splitlines() if line.startswith("ReadSchema")][0]
     assert "origin_city_name" not in read and "div1_airport" not in read
+
+
+def test_normalization_adds_no_shuffle(spark, small_dir):
+    tree = plan_text(normalized_flights(spark, small_dir)).split("\n\n")[0]
+    assert tree.count("Exchange") == 1
+
+
+def test_decoding_joins_by_broadcast(spark, small_dir):
+    lookups = code_lookups(code_tables(spark, small_dir), {lk for _, lk, _ in DECODES})
+    decoded = decode_flights(normalized_flights(spark, small_dir), lookups, airports(spark, small_dir))
+    tree = plan_text(decoded).split("\n\n")[0]
+    assert tree.count("BroadcastHashJoin") == len(DECODES) + 2  # lookups, then both airport names
+    assert tree.count("SortMergeJoin") == 0
