@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions import per_context
 from tarmac.functions.parse import flag_from_number, flag_from_text, not_nan, parse_flight_date
 from tarmac.functions.text import standardize_city, standardize_code
 from tarmac.schema import (
@@ -45,15 +46,18 @@ def convert_key(df: DataFrame) -> DataFrame:
     Cleaning deduplicates on the standardized key, so only these must be computed before the
     shuffle; every other column is converted row by row after it, on the surviving rows.
     """
-    return df.withColumns(
-        {
+    return df.withColumns(_key_columns())
+
+
+@per_context
+def _key_columns() -> dict[str, Column]:
+    return {
             "fl_date": parse_flight_date(F.col("fl_date").cast("string")),
             "op_unique_carrier": standardize_code(F.col("op_unique_carrier").cast("string")),
             "op_carrier_fl_num": F.col("op_carrier_fl_num").cast(CLEAN_TYPES["op_carrier_fl_num"]),
             "origin_airport_id": F.col("origin_airport_id").cast(CLEAN_TYPES["origin_airport_id"]),
             "dest_airport_id": F.col("dest_airport_id").cast(CLEAN_TYPES["dest_airport_id"]),
         }
-    )
 
 
 def convert_types(df: DataFrame) -> DataFrame:
@@ -62,30 +66,39 @@ def convert_types(df: DataFrame) -> DataFrame:
     cancelled, diverted: a decimal numeral truncated toward zero, other text or null 0.
     dep_del15, arr_del15, div_reached_dest: int, NaN null. NaN in other doubles becomes null.
     """
+    return df.withColumns(_type_columns(tuple(df.columns)))
+
+
+@per_context
+def _type_columns(present: tuple[str, ...]) -> dict[str, Column]:
     out: dict[str, Column] = {}
     for c in FLAG_TEXT_COLUMNS:
         out[c] = flag_from_text(F.col(c).cast("string"))
     for c in FLAG_NUMBER_COLUMNS:
         out[c] = flag_from_number(F.col(c))
     for c, t in CLEAN_TYPES.items():
-        if c in out or c in KEY or c not in df.columns:
+        if c in out or c in KEY or c not in present:
             continue
         out[c] = not_nan(F.col(c).cast("double")) if t == "double" else F.col(c).cast(t)
-    return df.withColumns(out)
+    return out
 
 
 def standardize_strings(df: DataFrame, skip: Iterable[str] = KEY_TEXT_COLUMNS) -> DataFrame:
     """Strip outer white space, null exact 'nan'/'NAN', upper-case the code columns and
     title-case the city names; an all-blank value stays ''. Absent and `skip` columns are left."""
-    skip = set(skip)
+    return df.withColumns(_text_columns(tuple(df.columns), tuple(skip)))
+
+
+@per_context
+def _text_columns(present: tuple[str, ...], skip: tuple[str, ...]) -> dict[str, Column]:
     out: dict[str, Column] = {}
     for c in CODE_COLUMNS:
-        if c in df.columns and c not in skip:
+        if c in present and c not in skip:
             out[c] = standardize_code(F.col(c).cast("string"))
     for c in CITY_COLUMNS:
-        if c in df.columns and c not in skip:
+        if c in present and c not in skip:
             out[c] = standardize_city(F.col(c).cast("string"))
-    return df.withColumns(out)
+    return out
 
 
 def convert_rest(df: DataFrame) -> DataFrame:

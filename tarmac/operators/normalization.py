@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions import per_context
 from tarmac.functions.clock import clock_hour, fix_midnight, time_bucket
 from tarmac.operators.cleaning import keep_first_per_key
 from tarmac.schema import CLOCK_COLUMNS, FLIGHT_COLUMNS, HOUR_COLUMNS, KEY, LANDING_ORDER, NORMALIZED_COLUMNS
@@ -19,37 +20,60 @@ FLAG_REPAIRS: tuple[tuple[str, str], ...] = (("dep_del15", "dep_delay_new"), ("a
 
 def date_parts(df: DataFrame, date_col: str = "fl_date") -> DataFrame:
     """Add year, quarter, month, day_of_week (Monday 1 .. Sunday 7) and day_of_month."""
+    return df.withColumns(_date_part_columns(date_col))
+
+
+@per_context
+def _date_part_columns(date_col: str) -> dict[str, Column]:
     d = F.col(date_col)
-    return df.withColumns(
-        {
-            "year": F.year(d),
-            "quarter": F.quarter(d),
-            "month": F.month(d),
-            "day_of_week": (F.weekday(d) + 1).cast("int"),
-            "day_of_month": F.dayofmonth(d),
-        }
-    )
+    return {
+        "year": F.year(d),
+        "quarter": F.quarter(d),
+        "month": F.month(d),
+        "day_of_week": (F.weekday(d) + 1).cast("int"),
+        "day_of_month": F.dayofmonth(d),
+    }
 
 
 def fix_midnight_clocks(df: DataFrame, clocks: tuple[str, ...] = CLOCK_COLUMNS) -> DataFrame:
     """2400 becomes 0 in the four clock columns; the date does not move."""
-    return df.withColumns({c: fix_midnight(F.col(c)) for c in clocks})
+    return df.withColumns(_midnight_columns(tuple(clocks)))
+
+
+@per_context
+def _midnight_columns(clocks: tuple[str, ...]) -> dict[str, Column]:
+    return {c: fix_midnight(F.col(c)) for c in clocks}
 
 
 def extract_hours(df: DataFrame) -> DataFrame:
     """crs_dep_hour, crs_arr_hour, dep_hour, arr_hour = floor(clock / 100); null stays null."""
-    return df.withColumns({h: clock_hour(F.col(c)) for h, c in HOUR_COLUMNS.items()})
+    return df.withColumns(_hour_columns())
+
+
+@per_context
+def _hour_columns() -> dict[str, Column]:
+    return {h: clock_hour(F.col(c)) for h, c in HOUR_COLUMNS.items()}
 
 
 def add_time_bucket(df: DataFrame, hour_col: str = "crs_dep_hour") -> DataFrame:
-    return df.withColumn("time_bucket", time_bucket(F.col(hour_col)))
+    return df.withColumns(_bucket_column(hour_col))
+
+
+@per_context
+def _bucket_column(hour_col: str) -> dict[str, Column]:
+    return {"time_bucket": time_bucket(F.col(hour_col))}
 
 
 def null_cancelled_delays(df: DataFrame) -> DataFrame:
     """Where cancelled = 1, the delay minutes and delay flags become null.
     Clock times and cause minutes are left as reported."""
+    return df.withColumns(_cancelled_columns())
+
+
+@per_context
+def _cancelled_columns() -> dict[str, Column]:
     cancelled = F.col("cancelled") == 1
-    return df.withColumns({c: F.when(~cancelled, F.col(c)) for c in DELAY_VALUES})
+    return {c: F.when(~cancelled, F.col(c)) for c in DELAY_VALUES}
 
 
 def repaired_flag(flag: Column, minutes: Column) -> Column:
@@ -59,7 +83,12 @@ def repaired_flag(flag: Column, minutes: Column) -> Column:
 
 
 def reconcile_delay_flags(df: DataFrame) -> DataFrame:
-    return df.withColumns({f: repaired_flag(F.col(f), F.col(m)) for f, m in FLAG_REPAIRS})
+    return df.withColumns(_repair_columns())
+
+
+@per_context
+def _repair_columns() -> dict[str, Column]:
+    return {f: repaired_flag(F.col(f), F.col(m)) for f, m in FLAG_REPAIRS}
 
 
 def normalize_rows(clean: DataFrame, repair_flags: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
