@@ -151,6 +151,27 @@ def delay_causes_by_time_bucket(flights: DataFrame) -> DataFrame:
     )
 
 
+def carrier_delay_cause_mix(flights: DataFrame) -> DataFrame:
+    """Per carrier and month, late minutes of each of the five causes and their share of the
+    carrier-month's cause minutes (flown flights only): carrier-caused lateness against
+    weather, air traffic, security and late-arriving aircraft."""
+    flown = flights.filter(F.col("cancelled") == 0)
+    per = flown.groupBy("op_unique_carrier", "year", "month").agg(
+        *[F.coalesce(F.sum(col), F.lit(0.0)).alias(cause) for cause, col in CAUSE_COLUMNS.items()]
+    )
+    pairs = ", ".join(f"'{c}', {c}" for c in CAUSE_COLUMNS)
+    long = per.selectExpr("op_unique_carrier", "year", "month", f"stack({len(CAUSE_COLUMNS)}, {pairs}) as (cause, minutes)")
+    total = F.sum("minutes").over(Window.partitionBy("op_unique_carrier", "year", "month"))
+    return long.select(
+        "op_unique_carrier",
+        "year",
+        "month",
+        "cause",
+        F.col("minutes").cast("double").alias("minutes"),
+        F.when(total != 0, pct(F.col("minutes"), total)).alias("share_pct"),
+    )
+
+
 def diversion_summary(flights: DataFrame) -> DataFrame:
     """Per carrier: diversion rate, share of diversions reaching the destination, and mean
     diversion delay and distance over diverted flights."""

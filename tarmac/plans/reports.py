@@ -89,6 +89,11 @@ def delay_causes_by_time_bucket(spark: SparkSession, tables_dir: str) -> DataFra
     return an.delay_causes_by_time_bucket(normalized_flights(spark, tables_dir))
 
 
+def carrier_delay_cause_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each carrier's monthly split of late minutes across the five delay causes."""
+    return an.carrier_delay_cause_mix(normalized_flights(spark, tables_dir))
+
+
 def diversion_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per carrier diversion rate, reach share, mean diversion delay and distance."""
     return an.diversion_summary(normalized_flights(spark, tables_dir))
