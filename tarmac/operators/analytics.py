@@ -504,3 +504,26 @@ def route_report(flights: DataFrame, origin: int | None = None, dest: int | None
         .agg(*summary_metrics(), F.grouping_id().alias("_g"))
         .select(*ROUTE, dimension.alias("dimension"), value.alias("value"), *SUMMARY_COLUMNS)
     )
+
+
+def route_report_by_codes(
+    flights: DataFrame, airports: DataFrame, origin_code: str | None = None, dest_code: str | None = None
+) -> DataFrame:
+    """The route report for a route given by three-letter airport codes, as a traveller types
+    them (case and outer spaces ignored), with the codes in front. Without codes, the busiest
+    route. `airports` must hold one row per airport (a bounded dimension, broadcast)."""
+    codes = airports.select("airport_id", F.upper(F.trim("airport_code")).alias("code"))
+    if origin_code is None or dest_code is None:
+        report = route_report(flights)
+    else:
+        o = codes.filter(F.col("code") == origin_code.strip().upper()).select(F.col("airport_id").alias("origin_airport_id"))
+        d = codes.filter(F.col("code") == dest_code.strip().upper()).select(F.col("airport_id").alias("dest_airport_id"))
+        on_route = flights.join(F.broadcast(o), "origin_airport_id", "left_semi").join(
+            F.broadcast(d), "dest_airport_id", "left_semi"
+        )
+        report = route_report(on_route)
+    o_names = F.broadcast(codes.select(F.col("airport_id").alias("origin_airport_id"), F.col("code").alias("origin_code")))
+    d_names = F.broadcast(codes.select(F.col("airport_id").alias("dest_airport_id"), F.col("code").alias("dest_code")))
+    return report.join(o_names, "origin_airport_id", "left").join(d_names, "dest_airport_id", "left").select(
+        "origin_code", "dest_code", *ROUTE, "dimension", "value", *SUMMARY_COLUMNS
+    )

@@ -243,6 +243,15 @@ def route_report(spark: SparkSession, tables_dir: str, origin: int | None = None
     return an.route_report(normalized_flights(spark, tables_dir), origin, dest)
 
 
+def route_report_by_codes(
+    spark: SparkSession, tables_dir: str, origin_code: str | None = None, dest_code: str | None = None
+) -> DataFrame:
+    """The route report for airport codes such as 'ORD' and 'LGA' (default: busiest route)."""
+    return an.route_report_by_codes(
+        normalized_flights(spark, tables_dir), checked_airports(airports(spark, tables_dir)), origin_code, dest_code
+    )
+
+
 def delay_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per flight: late15 indicators, signed delays and delay groups."""
     return ft.delay_features(normalized_flights(spark, tables_dir))

@@ -63,3 +63,17 @@ def test_title_case_agrees_with_python_on_latin_text(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(title_case(F.col("t"))).collect()]
     assert got == [t.title() for t in texts]
+
+
+def test_route_report_by_codes_equals_report_by_ids(spark, small_dir):
+    from tarmac.plans import reports
+
+    by_default = reports.route_report_by_codes(spark, small_dir)
+    first = by_default.first()
+    by_codes = reports.route_report_by_codes(spark, small_dir, f" {first['origin_code'].lower()} ", first["dest_code"])
+    by_ids = reports.route_report(spark, small_dir, first["origin_airport_id"], first["dest_airport_id"])
+    key = lambda r: tuple(str(v) for v in r)
+    assert sorted(map(tuple, by_codes.drop("origin_code", "dest_code").collect()), key=key) == sorted(
+        map(tuple, by_ids.collect()), key=key
+    )
+    assert reports.route_report_by_codes(spark, small_dir, "zzz", "yyy").count() == 0
