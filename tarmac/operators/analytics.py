@@ -262,6 +262,11 @@ def hub_hour_weekday_matrix(flights: DataFrame, airport_id: int | None = None) -
         at_hub = flights.join(hub, "origin_airport_id", "left_semi")
     else:
         at_hub = flights.filter(F.col("origin_airport_id") == airport_id)
+    return hub_breakdown(at_hub)
+
+
+def hub_breakdown(at_hub: DataFrame) -> DataFrame:
+    """Flights, mean departure delay and late-departure share by weekday and scheduled hour."""
     return at_hub.groupBy("origin_airport_id", "day_of_week", "crs_dep_hour").agg(
         F.count(F.lit(1)).alias("flights"),
         F.avg("dep_delay_new").alias("avg_dep_delay"),
@@ -482,13 +487,18 @@ def route_report(flights: DataFrame, origin: int | None = None, dest: int | None
 
     Default route: the one with the most rows (ties: smaller origin, then smaller dest). With
     an explicit route the filter reaches the Parquet scan; the default needs one route count.
-    The four breakdowns come from one grouping-sets aggregation (a single scan of the route).
     """
     if origin is None or dest is None:
         top = F.broadcast(busiest(flights, ROUTE))
         rows = flights.join(top, list(ROUTE), "left_semi")
     else:
         rows = flights.filter((F.col("origin_airport_id") == origin) & (F.col("dest_airport_id") == dest))
+    return route_breakdown(rows)
+
+
+def route_breakdown(rows: DataFrame) -> DataFrame:
+    """The route report's rows for flights of one route: 'all', then by carrier, time bucket
+    and weekday, from one grouping-sets aggregation (a single scan of the route)."""
     dims = ["op_unique_carrier", "time_bucket", "day_of_week"]
     g = F.col("_g")
     # grouping_id bits (the route is in every set): carrier 4, time bucket 2, weekday 1.
@@ -506,24 +516,35 @@ def route_report(flights: DataFrame, origin: int | None = None, dest: int | None
     )
 
 
-def route_report_by_codes(
-    flights: DataFrame, airports: DataFrame, origin_code: str | None = None, dest_code: str | None = None
-) -> DataFrame:
-    """The route report for a route given by three-letter airport codes, as a traveller types
-    them (case and outer spaces ignored), with the codes in front. Without codes, the busiest
-    route. `airports` must hold one row per airport (a bounded dimension, broadcast)."""
-    codes = airports.select("airport_id", F.upper(F.trim("airport_code")).alias("code"))
-    if origin_code is None or dest_code is None:
-        report = route_report(flights)
-    else:
-        o = codes.filter(F.col("code") == origin_code.strip().upper()).select(F.col("airport_id").alias("origin_airport_id"))
-        d = codes.filter(F.col("code") == dest_code.strip().upper()).select(F.col("airport_id").alias("dest_airport_id"))
-        on_route = flights.join(F.broadcast(o), "origin_airport_id", "left_semi").join(
-            F.broadcast(d), "dest_airport_id", "left_semi"
-        )
-        report = route_report(on_route)
+def airport_codes(airports: DataFrame) -> DataFrame:
+    """(airport_id, code) with codes upper-cased and trimmed, as travellers type them."""
+    return airports.select("airport_id", F.upper(F.trim("airport_code")).alias("code"))
+
+
+def airport_with_code(airports: DataFrame, code: str, id_column: str) -> DataFrame:
+    """The id (as `id_column`) of the airport with `code`, case and outer spaces ignored."""
+    return airport_codes(airports).filter(F.col("code") == code.strip().upper()).select(F.col("airport_id").alias(id_column))
+
+
+def with_route_codes(report: DataFrame, airports: DataFrame) -> DataFrame:
+    """A route report with the origin and destination codes in front."""
+    codes = airport_codes(airports)
     o_names = F.broadcast(codes.select(F.col("airport_id").alias("origin_airport_id"), F.col("code").alias("origin_code")))
     d_names = F.broadcast(codes.select(F.col("airport_id").alias("dest_airport_id"), F.col("code").alias("dest_code")))
     return report.join(o_names, "origin_airport_id", "left").join(d_names, "dest_airport_id", "left").select(
         "origin_code", "dest_code", *ROUTE, "dimension", "value", *SUMMARY_COLUMNS
     )
+
+
+def route_report_by_codes(
+    flights: DataFrame, airports: DataFrame, origin_code: str | None = None, dest_code: str | None = None
+) -> DataFrame:
+    """The route report for a route given by three-letter airport codes, with the codes in
+    front; without codes, the busiest route. `airports` holds one row per airport (a bounded
+    dimension, broadcast)."""
+    if origin_code is None or dest_code is None:
+        return with_route_codes(route_report(flights), airports)
+    on_route = flights.join(F.broadcast(airport_with_code(airports, origin_code, "origin_airport_id")), "origin_airport_id", "left_semi").join(
+        F.broadcast(airport_with_code(airports, dest_code, "dest_airport_id")), "dest_airport_id", "left_semi"
+    )
+    return with_route_codes(route_breakdown(on_route), airports)

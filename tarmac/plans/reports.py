@@ -16,7 +16,8 @@ from tarmac.operators import analytics as an
 from tarmac.operators import distribution as dist
 from tarmac.operators import features as ft
 from tarmac.operators import model as mdl
-from tarmac.plans.stages import normalized_flights
+from tarmac.plans.stages import normalized_flights, normalized_flights_where
+from tarmac.schema import ROUTE
 from tarmac.sources.lookups import checked_airports, checked_lookup, code_lookups, lookup_from_code_tables
 from tarmac.sources.tables import airports, code_tables
 
@@ -125,8 +126,14 @@ def state_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hub_hour_weekday_matrix(spark: SparkSession, tables_dir: str, airport_id: int | None = None) -> DataFrame:
-    """Departure delays by weekday and scheduled hour at one airport (default: busiest origin)."""
-    return an.hub_hour_weekday_matrix(normalized_flights(spark, tables_dir), airport_id)
+    """Departure delays by weekday and scheduled hour at one airport (default: busiest origin).
+
+    The busiest origin is counted over the cleaned key columns only; then just that airport's
+    raw lines are cleaned in full (the origin is part of the flight key)."""
+    if airport_id is not None:
+        return an.hub_hour_weekday_matrix(normalized_flights(spark, tables_dir), airport_id)
+    hub = an.busiest(normalized_flights(spark, tables_dir), ("origin_airport_id",))
+    return an.hub_breakdown(normalized_flights_where(spark, tables_dir, hub, ("origin_airport_id",)))
 
 
 def worst_routes(spark: SparkSession, tables_dir: str, k: int = 10, min_arrived: int = 100) -> DataFrame:
@@ -239,17 +246,33 @@ def carrier_route_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_report(spark: SparkSession, tables_dir: str, origin: int | None = None, dest: int | None = None) -> DataFrame:
-    """One route's metrics overall, by carrier, time bucket and weekday (default: busiest route)."""
-    return an.route_report(normalized_flights(spark, tables_dir), origin, dest)
+    """One route's metrics overall, by carrier, time bucket and weekday (default: busiest route).
+
+    An explicit route is pushed down to the Parquet scan. The default route is counted over
+    the cleaned key columns only; then just that route's raw lines are cleaned in full (the
+    route is part of the flight key), so the wide cleaning shuffle carries one route."""
+    if origin is not None and dest is not None:
+        return an.route_report(normalized_flights(spark, tables_dir), origin, dest)
+    top = an.busiest(normalized_flights(spark, tables_dir), ROUTE)
+    return an.route_breakdown(normalized_flights_where(spark, tables_dir, top, ROUTE))
 
 
 def route_report_by_codes(
     spark: SparkSession, tables_dir: str, origin_code: str | None = None, dest_code: str | None = None
 ) -> DataFrame:
-    """The route report for airport codes such as 'ORD' and 'LGA' (default: busiest route)."""
-    return an.route_report_by_codes(
-        normalized_flights(spark, tables_dir), checked_airports(airports(spark, tables_dir)), origin_code, dest_code
+    """The route report for airport codes such as 'ORD' and 'LGA' (default: busiest route).
+    The codes are resolved to ids first, so only that route's raw lines are cleaned."""
+    dim = checked_airports(airports(spark, tables_dir))
+    if origin_code is None or dest_code is None:
+        return an.with_route_codes(route_report(spark, tables_dir), dim)
+    flights = normalized_flights_where(
+        spark,
+        tables_dir,
+        an.airport_with_code(dim, origin_code, "origin_airport_id"),
+        ("origin_airport_id",),
+        (an.airport_with_code(dim, dest_code, "dest_airport_id"), ("dest_airport_id",)),
     )
+    return an.with_route_codes(an.route_breakdown(flights), dim)
 
 
 def delay_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,10 @@ cleaning exchange when a plan reads the stage twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.operators.cleaning import clean_rows
 from tarmac.operators.normalization import normalize_rows
@@ -22,3 +25,20 @@ def cleaned_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def normalized_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned flights with calendar parts, clock hours, time bucket and delay repair (43 columns)."""
     return normalize_rows(cleaned_flights(spark, tables_dir))
+
+
+def normalized_flights_where(
+    spark: SparkSession, tables_dir: str, keys: DataFrame, on: Sequence[str], *more: tuple[DataFrame, Sequence[str]]
+) -> DataFrame:
+    """Normalized flights of the raw lines whose `on` columns match a row of the small `keys`
+    frame (broadcast; callers pass frames of proven small size, such as one chosen route);
+    `more` adds further (keys, on) filters.
+
+    Every `on` column must be part of the flight key and unchanged by cleaning (the airport
+    ids): lines then only compete with lines of the same value, so cleaning the selected lines
+    gives exactly the selected cleaned rows, and only they take the cleaning shuffle.
+    """
+    raw = ontime_rows(spark, tables_dir)
+    for k, cols in ((keys, on), *more):
+        raw = raw.join(F.broadcast(k), list(cols), "left_semi")
+    return normalize_rows(clean_rows(raw))
