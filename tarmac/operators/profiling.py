@@ -14,17 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.parse import parse_flight_date
 from tarmac.operators.cleaning import conform, convert_key, drop_exact_duplicates, key_is_complete, keep_first_per_key
-from tarmac.operators.normalization import null_cancelled_delays
-from tarmac.schema import (
-    CLOCK_COLUMNS,
-    FLIGHT_COLUMNS,
-    HOUR_COLUMNS,
-    KEY,
-    LANDING_ORDER,
-    NORMALIZED_EXTRA_TYPES,
-    RAW_COLUMNS,
-    TEXT_COLUMNS,
-)
+from tarmac.schema import FLIGHT_COLUMNS, HOUR_COLUMNS, KEY, LANDING_ORDER, RAW_COLUMNS
 
 
 def _unpivot(df: DataFrame, ids: Sequence[str], pairs: Sequence[tuple[str, Column]], names: tuple[str, str]) -> DataFrame:
@@ -150,11 +140,6 @@ def flag_delay_bounds(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     return out
 
 
-def before_flag_repair(clean_normalized_base: DataFrame) -> DataFrame:
-    """Cleaned rows with cancelled delays nulled but flags not yet repaired."""
-    return null_cancelled_delays(clean_normalized_base)
-
-
 def hour_24_rows(clean: DataFrame) -> DataFrame:
     """Cleaned flights whose actual departure or arrival clock reads hour 24 (before the fix)."""
     dep_hour = F.floor(F.col("dep_time") / 100).cast("int")
