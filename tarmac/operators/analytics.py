@@ -30,10 +30,11 @@ def _ranked(col: str, partition: Sequence[str] = (), descending: bool = True) ->
     return F.when(F.col(col).isNotNull(), F.rank().over(w))
 
 
-def on_time_rate(flights: DataFrame) -> DataFrame:
-    """Per carrier: on-time arrivals over flights that arrived and over all scheduled flights."""
+def on_time_rate(flights: DataFrame, by: Sequence[str] = ("op_unique_carrier",)) -> DataFrame:
+    """Per group of `by` (default carrier): on-time arrivals over flights that arrived and over
+    all scheduled flights."""
     return (
-        flights.groupBy("op_unique_carrier")
+        flights.groupBy(*by)
         .agg(
             F.count(F.lit(1)).alias("flights"),
             F.count("arr_del15").alias("arrived"),
@@ -57,26 +58,26 @@ CANCELLATION_CAUSES: dict[str, str] = {
 }
 
 
-def cancellation_rate(flights: DataFrame) -> DataFrame:
-    """Per carrier: cancelled share and cancellations by reason code; unknown codes are 'other'."""
+def cancellation_rate(flights: DataFrame, by: Sequence[str] = ("op_unique_carrier",)) -> DataFrame:
+    """Per group of `by` (default carrier): cancelled share and cancellations by reason code;
+    unknown, blank and null codes are 'other'."""
     cancelled = F.col("cancelled") == 1
     code = F.col("cancellation_code")
     by_cause = [F.count_if(cancelled & (code == k)).alias(v) for k, v in CANCELLATION_CAUSES.items()]
     other = F.count_if(cancelled & (code.isNull() | ~code.isin(*CANCELLATION_CAUSES))).alias("other_cause")
     return (
-        flights.groupBy("op_unique_carrier")
+        flights.groupBy(*by)
         .agg(F.count(F.lit(1)).alias("flights"), F.count_if(cancelled).alias("cancelled"), *by_cause, other)
         .withColumn("cancelled_pct", pct(F.col("cancelled"), F.col("flights")))
-        .select(
-            "op_unique_carrier", "flights", "cancelled", "cancelled_pct", *CANCELLATION_CAUSES.values(), "other_cause"
-        )
+        .select(*by, "flights", "cancelled", "cancelled_pct", *CANCELLATION_CAUSES.values(), "other_cause")
     )
 
 
 def carrier_ranking(
-    flights: DataFrame, min_flights: int = 1, k: int | None = None
+    flights: DataFrame, min_flights: int = 1, k: int | None = None, worst: bool = False
 ) -> DataFrame:
-    """Carriers ranked by on-time arrival percentage, best and worst first; ties share a rank."""
+    """Carriers ranked by on-time arrival percentage, best and worst first; ties share a rank.
+    With `k`, only the k best (or, with `worst`, the k worst) carriers by rank are kept."""
     per = (
         flights.groupBy("op_unique_carrier")
         .agg(F.count(F.lit(1)).alias("flights"), on_time_pct(), F.avg("arr_delay_new").alias("avg_arr_delay"))
@@ -84,7 +85,7 @@ def carrier_ranking(
         .withColumns({"best_rank": _ranked("on_time_pct"), "worst_rank": _ranked("on_time_pct", descending=False)})
     )
     if k is not None:
-        per = per.filter(F.col("best_rank") <= k)
+        per = per.filter(F.col("worst_rank" if worst else "best_rank") <= k)
     return per
 
 
@@ -113,6 +114,11 @@ def seasonal_trends(flights: DataFrame) -> DataFrame:
     )
 
 
+def delay_by_time_of_day(flights: DataFrame, grain: str = "bucket") -> DataFrame:
+    """The standard metrics by scheduled departure time bucket (`grain`='bucket') or hour ('hour')."""
+    return delay_summary(flights, ("time_bucket",) if grain == "bucket" else ("crs_dep_hour",))
+
+
 def delay_causes(flights: DataFrame) -> DataFrame:
     """Late minutes and share of each of the five causes, cancelled flights excluded."""
     flown = flights.filter(F.col("cancelled") == 0)
@@ -172,12 +178,12 @@ def carrier_delay_cause_mix(flights: DataFrame) -> DataFrame:
     )
 
 
-def diversion_summary(flights: DataFrame) -> DataFrame:
-    """Per carrier: diversion rate, share of diversions reaching the destination, and mean
-    diversion delay and distance over diverted flights."""
+def diversion_summary(flights: DataFrame, by: Sequence[str] = ("op_unique_carrier",)) -> DataFrame:
+    """Per group of `by` (default carrier): diversion rate, share of diversions reaching the
+    destination, and mean diversion delay and distance over diverted flights."""
     diverted = F.col("diverted") == 1
     return (
-        flights.groupBy("op_unique_carrier")
+        flights.groupBy(*by)
         .agg(
             F.count(F.lit(1)).alias("flights"),
             F.count_if(diverted).alias("diverted"),
@@ -192,7 +198,7 @@ def diversion_summary(flights: DataFrame) -> DataFrame:
             }
         )
         .select(
-            "op_unique_carrier", "flights", "diverted", "diverted_pct", "reached", "reached_pct",
+            *by, "flights", "diverted", "diverted_pct", "reached", "reached_pct",
             "avg_div_arr_delay", "avg_div_distance",
         )
     )

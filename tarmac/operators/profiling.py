@@ -149,9 +149,11 @@ def hour_24_rows(clean: DataFrame) -> DataFrame:
     )
 
 
-def preview_rows(raw: DataFrame, n: int = 50) -> DataFrame:
-    """The first n raw lines in landing order, all columns unchanged (a top-n, not a full sort)."""
-    return raw.orderBy(*LANDING_ORDER).limit(n).select(*[c for c in RAW_COLUMNS if c in raw.columns])
+def preview_rows(raw: DataFrame, n: int = 50, columns: Sequence[str] | None = None) -> DataFrame:
+    """The first n raw lines in landing order, unchanged (a top-n, not a full sort); all raw
+    columns, or just `columns`."""
+    keep = list(columns) if columns is not None else [c for c in RAW_COLUMNS if c in raw.columns]
+    return raw.orderBy(*LANDING_ORDER).limit(n).select(*keep)
 
 
 def date_parse_failures(raw: DataFrame) -> DataFrame:

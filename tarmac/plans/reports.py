@@ -43,12 +43,12 @@ def cancellation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delay_by_time_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics per scheduled-departure time bucket (a null bucket is its own row)."""
-    return an.delay_summary(normalized_flights(spark, tables_dir), ("time_bucket",))
+    return an.delay_by_time_of_day(normalized_flights(spark, tables_dir), "bucket")
 
 
 def delay_by_departure_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics per scheduled departure hour."""
-    return an.delay_summary(normalized_flights(spark, tables_dir), ("crs_dep_hour",))
+    return an.delay_by_time_of_day(normalized_flights(spark, tables_dir), "hour")
 
 
 def delay_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,9 +60,11 @@ def delay_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def carrier_ranking(spark: SparkSession, tables_dir: str, min_flights: int = 1, k: int | None = None) -> DataFrame:
+def carrier_ranking(
+    spark: SparkSession, tables_dir: str, min_flights: int = 1, k: int | None = None, worst: bool = False
+) -> DataFrame:
     """Carriers ranked best to worst by on-time arrival percentage."""
-    return an.carrier_ranking(normalized_flights(spark, tables_dir), min_flights, k)
+    return an.carrier_ranking(normalized_flights(spark, tables_dir), min_flights, k, worst)
 
 
 def route_stats(spark: SparkSession, tables_dir: str, min_flights: int = 1) -> DataFrame:

@@ -77,3 +77,16 @@ def test_route_report_by_codes_equals_report_by_ids(spark, small_dir):
         map(tuple, by_ids.collect()), key=key
     )
     assert reports.route_report_by_codes(spark, small_dir, "zzz", "yyy").count() == 0
+
+
+def test_grouping_and_ranking_options(spark, small_dir):
+    from tarmac.plans.stages import normalized_flights
+
+    flights = normalized_flights(spark, small_dir)
+    by_origin = an.on_time_rate(flights, by=("origin_airport_id",))
+    assert by_origin.columns[0] == "origin_airport_id"
+    assert by_origin.agg(F.sum("flights")).first()[0] == flights.count()
+    worst = an.carrier_ranking(flights, k=2, worst=True).collect()
+    assert worst and all(r["worst_rank"] <= 2 for r in worst)
+    hours = an.delay_by_time_of_day(flights, "hour")
+    assert hours.columns[0] == "crs_dep_hour"
