@@ -32,6 +32,21 @@ def scan_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def code_tables_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The combined (lookup, code, description) table from a folder of `L_<NAME>.csv` lookup
+    files, each lookup named after its file (L_WEEKDAYS.csv gives WEEKDAYS). One scan of the
+    folder; codes stay text."""
+    rows = (
+        spark.read.option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .schema("code string, description string")
+        .csv(f"{folder.rstrip('/')}/L_*.csv")
+    )
+    name = F.regexp_extract(F.col("_metadata.file_name"), r"^L_(.+)\.csv$", 1)
+    return rows.select(name.alias("lookup"), "code", "description")
+
+
 def lookup_from_code_tables(code_tables: DataFrame, name: str) -> DataFrame:
     """The (code, description) rows of one named lookup in the combined code table."""
     return code_tables.filter(F.col("lookup") == name).select("code", "description")

@@ -22,6 +22,19 @@ def test_scan_lookup_csv_keeps_text(spark, scratch):
     assert rows == {"01": "Alabama", "72": "Puerto Rico, Commonwealth"}
 
 
+def test_code_tables_from_a_folder_of_lookup_files(spark, scratch):
+    from tarmac.sources.lookups import code_tables_from_csv
+
+    for name, body in {
+        "L_WEEKDAYS.csv": '"Code","Description"\r\n"1","Monday"\r\n"9","Unknown"\r\n',
+        "L_STATE_FIPS.csv": '"Code","Description"\r\n"01","Alabama"\r\n',
+    }.items():
+        with open(os.path.join(scratch, name), "w", newline="") as f:
+            f.write(body)
+    got = {tuple(r) for r in code_tables_from_csv(spark, scratch).collect()}
+    assert got == {("WEEKDAYS", "1", "Monday"), ("WEEKDAYS", "9", "Unknown"), ("STATE_FIPS", "01", "Alabama")}
+
+
 def test_decode_keeps_unknown_and_null_codes(spark):
     flights = spark.createDataFrame([("A",), ("Z",), (None,)], "cancellation_code string")
     lookup = checked_lookup(spark.createDataFrame([("A", "Carrier"), ("A", "Carrier"), ("B", "Weather")], "code string, description string"))
