@@ -2,12 +2,36 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tarmac.llm import language, mixing, packing
+
+
+def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir}/documents.parquet")
+
 
-from tarmac.llm import mixing
+def vocabulary_file(folder: str | None = None) -> str:
+    """The byte-level vocabulary in `folder`, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all documents by source weights 5, 2, 1 takes from each document."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+    return mixing.mix_sources(_documents(spark, tables_dir)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a fifth of the documents is held out of training."""
+    docs = _documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language.train(docs.where(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each tokenized document lies in training sequences of 2048 tokens."""
+    return packing.pack_documents(_documents(spark, tables_dir), vocabulary_file(), keep_ids=False)

@@ -121,18 +121,10 @@ def word_hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mixed((total[ends] - total[starts]) * _powers(inverse, size)[starts] + (ends - starts).astype(np.uint64) * _MIX)
 
 
-_POWERS: dict[int, np.ndarray] = {}
-
-
 def _powers(base: int, size: int) -> np.ndarray:
-    held = _POWERS.get(base)
-    if held is None or len(held) < size:
-        held = np.full(max(size, 1 << 21), base, np.uint64)
-        held[:1] = 1
-        held = np.multiply.accumulate(held)
-        if size <= 4 << 20:
-            _POWERS[base] = held
-    return held[:size]
+    out = np.full(size, base, np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
 
 
 def shingle_hash(word: np.ndarray, before: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
