@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import language, mixing, packing
+from tarmac.llm import language, main_text, mixing, order_minhash, packing, quality, top_k
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,3 +35,26 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each tokenized document lies in training sequences of 2048 tokens."""
     return packing.pack_documents(_documents(spark, tables_dir), vocabulary_file(), keep_ids=False)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document and whether it is worth keeping."""
+    docs = _documents(spark, tables_dir)
+    return quality.score_quality(docs.select("doc_id", "text"), quality.train(docs)).select("doc_id", "quality", "keep")
+
+
+def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document, before and after its end is replaced."""
+    return order_minhash.fingerprint_edits(_documents(spark, tables_dir))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    return main_text.extract(pages, main_text.train(pages))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth vector."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return top_k.search(vectors, F.col("vec_id") % 20 == 0)

@@ -64,25 +64,26 @@ def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
 BYTE_VALUE = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
-def window_hash(data: np.ndarray, width: int) -> np.ndarray:
-    """Hash of every run of `width` bytes, by position of its first byte.
+def window_hash(values: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every run of `width` 64-bit values, by position of its first value.
 
-    Runs of doubling length are combined, so the cost is about log2(width) passes.
+    Runs of doubling length are combined, so the cost is about log2(width) passes. For text,
+    pass BYTE_VALUE[data].
     """
-    if len(data) < width:
+    if len(values) < width:
         return np.zeros(0, np.uint64)
-    power, have, out, done = BYTE_VALUE[data], 1, None, 0
+    power, have, out, done = values, 1, None, 0
     base = 0x9E3779B97F4A7C15 | 1
     while True:
         if width & have:
             if out is None:
                 out = power
             else:
-                n = len(data) - done - have + 1
+                n = len(values) - done - have + 1
                 out = out[:n] * np.uint64(pow(base, have, 2**64)) + power[done : done + n]
             done += have
         if done == width:
-            return mixed(out[: len(data) - width + 1])
+            return mixed(out[: len(values) - width + 1])
         n = len(power) - have
         power = power[:n] * np.uint64(pow(base, have, 2**64)) + power[have:]
         have *= 2
