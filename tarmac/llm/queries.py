@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import language, main_text, mixing, order_minhash, packing, quality, top_k
+from tarmac.llm import language, main_text, mixing, near_duplicates, order_minhash, packing, quality, top_k
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,3 +58,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 vectors with the highest inner product for every twentieth vector."""
     vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
     return top_k.search(vectors, F.col("vec_id") % 20 == 0)
+
+
+def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near duplicates that each document belongs to."""
+    return near_duplicates.near_duplicate_groups(_documents(spark, tables_dir))
