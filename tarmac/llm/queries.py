@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import language, main_text, mixing, near_duplicates, order_minhash, packing, quality, top_k
+from tarmac.llm import language, line_dedup, main_text, mixing, near_duplicates, order_minhash, packing, quality, top_k
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,3 +63,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of near duplicates that each document belongs to."""
     return near_duplicates.near_duplicate_groups(_documents(spark, tables_dir))
+
+
+def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document when lines that five or more documents hold are dropped."""
+    docs = line_dedup.drop_common_lines(_documents(spark, tables_dir).select("doc_id", "text"))
+    return docs.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
