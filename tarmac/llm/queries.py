@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import language, line_dedup, main_text, mixing, near_duplicates, order_minhash, packing, quality, top_k
+from tarmac.llm import language, line_dedup, main_text, mixing, near_duplicates, order_minhash, packing, quality, repeated_text, top_k
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,3 +69,9 @@ def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> Data
     """What is left of every document when lines that five or more documents hold are dropped."""
     docs = line_dedup.drop_common_lines(_documents(spark, tables_dir).select("doc_id", "text"))
     return docs.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that earlier documents hold."""
+    found = repeated_text.drop_repeated_text(_documents(spark, tables_dir))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
