@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
+from tarmac.llm.records import PACKED, dealt, regrouped
 from tarmac.llm.storage import settled
 from tarmac.llm.text_arrays import LOWER, mixed, shingle_hash, spans, utf8, word_hash, words
 
@@ -60,7 +61,7 @@ def _prints(found: np.ndarray, row: np.ndarray, rows: int) -> tuple[np.ndarray,
 
 
 def shingle_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Every document's set (doc_id, n_shingles, node), and how often shingles fall into each cell."""
+    """Every document's set (doc_id, n_shingles, node), and a byte per cell: how often shingles fall into it."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = ["doc_id", "n_shingles", "node", "cells"]
 
@@ -87,12 +88,21 @@ def shingle_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
                 total += np.frombuffer(part, np.uint16 if len(part) == 2 * CELLS else np.int64)
         yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(total.tobytes(), 1)], pa.binary())], ["cells"])
 
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in batch.column("cells"):
+                yield pa.RecordBatch.from_arrays([pa.array([_rarity(np.frombuffer(zlib.decompress(part.as_py()), np.int64)).tobytes()])], ["cells"])
+
     # Sums of sums, a few tables at a time; the last one has a fixed size.
     cells = rows.where("cells is not null").select("cells")
     for parts in (64, 8, 1):
         cells = cells.repartition(parts).mapInArrow(add, "cells binary")
-    counts = np.frombuffer(zlib.decompress(cells.first().cells), np.int64)
-    return rows.where("cells is null").drop("cells"), counts
+    return rows.where("cells is null").drop("cells"), np.frombuffer(cells.mapInArrow(shorten, "cells binary").first().cells, np.uint8)
+
+
+def _rarity(counts: np.ndarray | float) -> np.ndarray:
+    """Counts on a scale of eight steps per doubling, in one byte."""
+    return np.minimum(np.log2(1 + np.asarray(counts, np.float32)) * 8, 255).astype(np.uint8)
 
 
 def _signatures(found: np.ndarray, row: np.ndarray, frequent: np.ndarray, size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,51 +128,76 @@ def _signatures(found: np.ndarray, row: np.ndarray, frequent: np.ndarray, size:
     return np.concatenate(keys), np.concatenate(rows)
 
 
-def meetings(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """Sets that share a signature: key, node, size, and the first set of that signature (hub, hub_size)."""
+def meetings(docs: DataFrame, rarity: np.ndarray, often: int, percent: int) -> DataFrame:
+    """Sets that share a signature with one of like size: key, node, size, and the key's first set (hub, hub_size)."""
     spark = docs.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rarity = spark.sparkContext.broadcast(np.minimum(np.log2(1 + counts) * 8, 255).astype(np.uint8))
-    often = int(np.log2(1 + max(500, 20 * counts.mean())) * 8)
-    record = np.dtype([("key", "<u8"), ("node", "<i8"), ("size", "<i4")])
+    shared = spark.sparkContext.broadcast(rarity)
+    record = np.dtype([("key", "<i8"), ("node", "<i8"), ("size", "<i4")])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
         def deal() -> pa.RecordBatch:
-            rows = np.unique(np.concatenate(held))  # copies of a set count once
-            bucket = (rows["key"] % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            at = np.flatnonzero(np.bincount(bucket, minlength=buckets))
-            cuts = np.searchsorted(bucket[order], np.append(at, buckets))
+            rows = np.concatenate(held)
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array([rows[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())], ["bucket", "rows"])
+            return dealt(rows, rows["key"], buckets)
 
         for batch in batches:
             for i, j, found, row in _shingles(batch.column("text")):
-                rare = rarity.value[(found >> np.uint64(41)).astype(np.int64)]
+                rare = shared.value[(found >> np.uint64(41)).astype(np.int64)]
                 found, row = _distinct(found, row, rare.astype(np.uint64) << np.uint64(56) | found >> np.uint64(8))
                 size, node = _prints(found, row, j - i)
-                key, of = _signatures(found, row, rarity.value[(found >> np.uint64(41)).astype(np.int64)] >= often, size, percent)
+                key, of = _signatures(found, row, shared.value[(found >> np.uint64(41)).astype(np.int64)] >= often, size, percent)
+                order = np.argsort(of, kind="stable")  # a set's rows side by side take less room
                 rows = np.empty(len(key), record)
-                rows["key"], rows["node"], rows["size"] = key, node[of], size[of]
+                rows["key"], rows["node"], rows["size"] = (key >> np.uint64(8))[order], node[of][order], size[of][order]
                 held.append(rows)
                 if sum(map(len, held)) > 1 << 20:
                     yield deal()
         if held:
             yield deal()
 
-    def meet(table: pa.Table) -> pa.Table:
-        rows = np.unique(np.concatenate([np.frombuffer(part, record) for part in table.column("rows").to_pylist()]))
-        starts = np.flatnonzero(np.concatenate([[True], rows["key"][1:] != rows["key"][:-1]]))
-        many = np.diff(np.append(starts, len(rows)))
-        hub = rows[np.repeat(starts, many)]
-        met = np.repeat(many, many) > 1
-        rows, hub = rows[met], hub[met]
-        return pa.table({"key": rows["key"].astype(np.int64), "node": rows["node"], "size": rows["size"], "hub": hub["node"], "hub_size": hub["size"]})
+    def meet(rows: np.ndarray) -> pa.Table:
+        rows = rows[np.lexsort((rows["node"], rows["size"], rows["key"]))]
+        same = rows["key"][1:] == rows["key"][:-1]
+        copy = np.append(False, same & (rows["node"][1:] == rows["node"][:-1]))  # copies of a set count once
+        rows = rows[~copy]
+        near = (rows["key"][1:] == rows["key"][:-1]) & (rows["size"][:-1].astype(np.int64) * 100 >= rows["size"][1:].astype(np.int64) * percent)
+        rows = rows[np.append(near, False) | np.append(False, near)]
+        rows = rows[np.lexsort((rows["node"], rows["key"]))]
+        starts = np.flatnonzero(np.append(True, rows["key"][1:] != rows["key"][:-1])) if len(rows) else np.zeros(0, np.int64)
+        hub = rows[np.repeat(starts, np.diff(np.append(starts, len(rows))))]
+        return pa.table({"key": rows["key"], "node": rows["node"], "size": rows["size"], "hub": hub["node"], "hub_size": hub["size"]})
+
+    return regrouped(docs.select("text").mapInArrow(index, PACKED), record, meet, "key long, node long, size int, hub long, hub_size int")
 
-    dealt = docs.select("text").mapInArrow(index, "bucket int, rows binary")
-    return dealt.groupBy("bucket").applyInArrow(meet, "key long, node long, size int, hub long, hub_size int")
+
+def sets_of(docs: DataFrame, owners: DataFrame) -> DataFrame:
+    """Shingles of one document for each node of `owners` (node, doc_id).
+
+    A bitmap of fixed size over hashed ids lets a scan of all documents skip the others, so no
+    text is shuffled; the join then drops those that only share a bit.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 26)) + 1
+    kinds = docs.schema["doc_id"].dataType.simpleString()
+    rows = owners.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
+    bits = np.zeros((1 << 11, 1 << 12), np.uint8)  # at most 2048 rows of 4 KB
+    for row in rows:
+        bits[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("bit").to_numpy() - 1
+            batch = batch.filter(pa.array(shared.value[at >> 3] >> (at & 7) & 1 == 1))
+            for i, j, shingles, row in _shingles(batch.column("text")):
+                shingles, row = _distinct(shingles, row, shingles)
+                cuts = np.searchsorted(row, np.arange(j - i + 1))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[i:j], pa.array([shingles[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())], ["doc_id", "shingles"])
+
+    found = docs.select("doc_id", "text", bit.alias("bit")).mapInArrow(collect, f"doc_id {kinds}, shingles binary")
+    return found.join(owners, "doc_id").select("node", "shingles")
 
 
 def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -195,20 +230,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     Sets are compared by 64-bit hashes. Only doc_id (unique, not null) and text are read; an
     empty table gives no rows.
     """
-    found, counts = shingle_sets(docs)
-    met = settled(meetings(docs, counts, percent))
+    found, rarity = shingle_sets(docs)
+    total = found.agg(F.sum("n_shingles")).first()[0] or 0
+    met = settled(meetings(docs, rarity, int(_rarity(max(500, 20 * total / CELLS))), percent))
 
     # One document stands for all with the same set.
     owners = found.join(met.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, j, shingles, row in _shingles(batch.column("text")):
-                shingles, row = _distinct(shingles, row, shingles)
-                cuts = np.searchsorted(row, np.arange(j - i + 1))
-                yield pa.RecordBatch.from_arrays([batch.column("node")[i:j], pa.array([shingles[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())], ["node", "shingles"])
-
-    sets = settled(docs.select("doc_id", "text").join(owners, "doc_id").select("node", "text").mapInArrow(collect, "node long, shingles binary"))
+    sets = settled(sets_of(docs, owners))
 
     to_hub = settled(met.where((F.col("node") != F.col("hub")) & sizes_allow(F.col("size"), F.col("hub_size"), percent)).select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
     links = settled(alike(to_hub, sets, percent))

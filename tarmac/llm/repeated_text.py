@@ -14,7 +14,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tarmac.llm.records import PACKED, dealt, regrouped
 from tarmac.llm.storage import settled
 from tarmac.llm.suffix_array import Suffixes, maximal_repeats
 from tarmac.llm.text_arrays import BYTE_VALUE, spans, utf8, window_hash, word_hash
@@ -59,24 +61,6 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return grams[anchor[first]], np.searchsorted(offsets, first, "right") - 1, first, last + LEAST
 
 
-def _dealt(rows: np.ndarray, by: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Records packed into one binary value per bucket."""
-    bucket = (by.astype(np.uint64) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    at = np.flatnonzero(np.bincount(bucket, minlength=buckets))
-    cuts = np.searchsorted(bucket[order], np.append(at, buckets))
-    return pa.RecordBatch.from_arrays([pa.array(at), pa.array([rows[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())], ["bucket", "rows"])
-
-
-def _regroup(packed: DataFrame, kind: np.dtype, make: Callable[[np.ndarray], Iterator[pa.RecordBatch] | pa.Table], schema: str) -> DataFrame:
-    """Applies `make` to all records of each bucket."""
-
-    def one(table: pa.Table) -> pa.Table:
-        return make(np.concatenate([np.frombuffer(part, kind) for part in table.column("rows").to_pylist()]))
-
-    return packed.groupBy("bucket").applyInArrow(one, schema)
-
-
 def _by_document(rows: np.ndarray, values: Callable[[np.ndarray], bytes]) -> pa.Table:
     rows = rows[np.argsort(rows["doc"], kind="stable")]
     cuts = np.flatnonzero(np.concatenate([[True], rows["doc"][1:] != rows["doc"][:-1], [True]]))
@@ -84,7 +68,7 @@ def _by_document(rows: np.ndarray, values: Callable[[np.ndarray], bytes]) -> pa.
 
 
 def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
-    """For each document (of) the hashes of its anchors that other documents hold too (held)."""
+    """For each doc_id (of) the hashes of its anchors that others hold too (held)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,17 +81,17 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
                 found.append(rows)
             if found:
                 rows = np.concatenate(found)
-                yield _dealt(rows, rows["anchor"], buckets)
+                yield dealt(rows, rows["anchor"], buckets)
 
     def share(rows: np.ndarray) -> pa.Table:
         rows = rows[np.argsort(rows["anchor"])]
         starts = np.flatnonzero(np.concatenate([[True], rows["anchor"][1:] != rows["anchor"][:-1]]))
         several = np.minimum.reduceat(rows["doc"], starts) < np.maximum.reduceat(rows["doc"], starts)
         rows = rows[np.repeat(several, np.diff(np.append(starts, len(rows))))]
-        return pa.Table.from_batches([_dealt(rows, rows["doc"], buckets)])
+        return pa.Table.from_batches([dealt(rows, rows["doc"], buckets)])
 
-    shared = _regroup(docs.mapInArrow(find, "bucket long, rows binary"), _SEEN, share, "bucket long, rows binary")
-    return _regroup(shared, _SEEN, lambda rows: _by_document(rows, lambda own: np.unique(own["anchor"]).tobytes()), "of long, held binary")
+    shared = regrouped(docs.mapInArrow(find, PACKED), _SEEN, share, PACKED)
+    return regrouped(shared, _SEEN, lambda rows: _by_document(rows, lambda own: np.unique(own["anchor"]).tobytes()), "of long, held binary")
 
 
 def _earlier(rows: np.ndarray) -> np.ndarray:
@@ -176,7 +160,12 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     own = docs.selectExpr("cast(doc_id as long) as doc_id", "text")
-    anchors = settled(shared_anchors(own, buckets))
+    # Of equal texts only the earliest is searched, under a hash of the text; the others are removed whole.
+    prints = settled(own.select("doc_id", F.octet_length("text").alias("size"), F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")).where(f"size >= {LEAST}"))
+    texts = settled(prints.groupBy("size", "a", "b").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
+    copies = prints.join(texts.where("n > 1"), ["size", "a", "b"]).where("doc_id > first").select(F.col("doc_id").alias("of"), F.lit(None).cast("binary").alias("held"), F.lit(True).alias("copy"))
+    shared = shared_anchors(own.select(F.xxhash64("text").alias("doc_id"), "text"), buckets)
+    anchors = settled(shared.join(texts.select("a", "first"), F.col("of") == F.col("a")).select(F.col("first").alias("of"), "held"))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,26 +187,26 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
                 rows["start"], rows["length"] = start - (offsets[i:j] - offsets[i])[row], end - start
                 reach = np.arange(STRETCH)
                 rows["text"] = np.where(reach < (end - start)[:, None], np.append(part, np.zeros(STRETCH, np.uint8))[start[:, None] + reach], 0)
-                yield _dealt(rows, rows["anchor"], buckets)
+                yield dealt(rows, rows["anchor"], buckets)
 
     def settle(rows: np.ndarray) -> pa.Table:
         found = _earlier(rows)
-        return pa.Table.from_batches([_dealt(found, found["doc"], buckets)])
+        return pa.Table.from_batches([dealt(found, found["doc"], buckets)])
 
     def join_spans(rows: np.ndarray) -> pa.Table:
         return _by_document(rows, lambda mine: merged(np.stack([mine["start"], mine["end"]], 1)).tobytes())
 
     # Both joins read the same exchange of documents.
-    near = own.join(anchors, own["doc_id"] == anchors["of"], "left").select("doc_id", "text", "held").mapInArrow(gather, "bucket long, rows binary")
-    found = _regroup(_regroup(near, _TEXT, settle, "bucket long, rows binary"), _SPAN, join_spans, "of long, held binary")
+    near = own.join(anchors, own["doc_id"] == anchors["of"], "left").select("doc_id", "text", "held").mapInArrow(gather, PACKED)
+    found = regrouped(regrouped(near, _TEXT, settle, PACKED), _SPAN, join_spans, "of long, held binary").withColumn("copy", F.lit(False)).unionByName(copies)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column("text"))
             removed, count, gone, kept = [], [], [], []
-            for k, runs in enumerate(batch.column("held").to_pylist()):
+            for k, (runs, copy) in enumerate(zip(batch.column("held").to_pylist(), batch.column("copy").to_pylist(), strict=True)):
                 text = data[offsets[k] : offsets[k + 1]]
-                runs = np.frombuffer(runs or b"", np.int64).reshape(-1, 2)
+                runs = np.array([[0, len(text)]]) if copy else np.frombuffer(runs or b"", np.int64).reshape(-1, 2)
                 removed.append(int((runs[:, 1] - runs[:, 0]).sum()))
                 count.append(len(runs))
                 gone.append(runs.tobytes())
@@ -225,4 +214,4 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
                 kept.append(b"".join(text[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2], strict=True)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(count, pa.int64()), pa.array(gone, pa.binary()), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "spans", "kept"])
 
-    return own.join(found, own["doc_id"] == found["of"], "left").select("doc_id", "text", "held").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, spans binary, kept binary")
+    return own.join(found, own["doc_id"] == found["of"], "left").select("doc_id", "text", "held", "copy").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, spans binary, kept binary")
