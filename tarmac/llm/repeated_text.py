@@ -88,7 +88,7 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
         starts = np.flatnonzero(np.concatenate([[True], rows["anchor"][1:] != rows["anchor"][:-1]]))
         several = np.minimum.reduceat(rows["doc"], starts) < np.maximum.reduceat(rows["doc"], starts)
         rows = rows[np.repeat(several, np.diff(np.append(starts, len(rows))))]
-        return pa.Table.from_batches([dealt(rows, rows["doc"], buckets)])
+        return pa.Table.from_batches([dealt(rows, rows["doc"], buckets // 4)])
 
     shared = regrouped(docs.mapInArrow(find, PACKED), _SEEN, share, PACKED)
     return regrouped(shared, _SEEN, lambda rows: _by_document(rows, lambda own: np.unique(own["anchor"]).tobytes()), "of long, held binary")
@@ -158,7 +158,8 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
     table gives no rows.
     """
     spark = docs.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * parts
     own = docs.selectExpr("cast(doc_id as long) as doc_id", "text")
     # Of equal texts only the earliest is searched, under a hash of the text; the others are removed whole.
     prints = settled(own.select("doc_id", F.octet_length("text").alias("size"), F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")).where(f"size >= {LEAST}"))
@@ -187,11 +188,15 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
                 rows["start"], rows["length"] = start - (offsets[i:j] - offsets[i])[row], end - start
                 reach = np.arange(STRETCH)
                 rows["text"] = np.where(reach < (end - start)[:, None], np.append(part, np.zeros(STRETCH, np.uint8))[start[:, None] + reach], 0)
+                # The earliest document of each text carries it; the others need its hash alone.
+                order = np.lexsort((rows["doc"], rows["text_hash"]))
+                again = np.append(False, rows["text_hash"][order][1:] == rows["text_hash"][order][:-1])
+                rows["text"][order[again]] = 0
                 yield dealt(rows, rows["anchor"], buckets)
 
     def settle(rows: np.ndarray) -> pa.Table:
         found = _earlier(rows)
-        return pa.Table.from_batches([dealt(found, found["doc"], buckets)])
+        return pa.Table.from_batches([dealt(found, found["doc"], parts)])
 
     def join_spans(rows: np.ndarray) -> pa.Table:
         return _by_document(rows, lambda mine: merged(np.stack([mine["start"], mine["end"]], 1)).tobytes())
