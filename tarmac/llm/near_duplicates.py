@@ -8,13 +8,14 @@ set is indexed under pairs of shingles of one class, at least one of which alike
 
 Sets that meet are first compared to one of them. What that links is one component, and only
 sets that meet but lie in different components are compared pair by pair, so large groups
-of near copies cost little and no link between components is missed.
+of near copies cost little and no link between components is missed. A bitmap of each set
+gives a bound on what two sets can share, and only pairs within it have their sets compared.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,9 @@ from tarmac.llm.storage import settled
 from tarmac.llm.text_arrays import LOWER, mixed, shingle_hash, spans, utf8, word_hash, words
 
 #: Words in a shingle; cells that shingles are counted in, by hash, to tell how rare they are
-#: (a fixed size: counts only order the shingles, and any order gives the same result); and
-#: classes of frequent shingles.
-WORDS, CELLS, CLASSES = 5, 1 << 23, 8
+#: (a fixed size: counts only order the shingles, and any order gives the same result);
+#: classes of frequent shingles; and bits in a set's bitmap.
+WORDS, CELLS, CLASSES, BITS = 5, 1 << 23, 8, 1024
 
 
 def _shingles(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -173,8 +174,23 @@ def meetings(docs: DataFrame, rarity: np.ndarray, often: int, percent: int) -> D
     return regrouped(docs.select("text").mapInArrow(index, PACKED), record, meet, "key long, node long, size int, hub long, hub_size int")
 
 
-def sets_of(docs: DataFrame, owners: DataFrame) -> DataFrame:
-    """Shingles of one document for each node of `owners` (node, doc_id).
+def parity(shingles: np.ndarray) -> bytes:
+    """A bitmap in which every shingle of the set flips one bit.
+
+    Bits in which two bitmaps differ come from shingles that only one of the sets holds.
+    """
+    return np.packbits(np.bincount((mixed(shingles, 13) % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1).tobytes()
+
+
+def within_bound(size: np.ndarray, other: np.ndarray, apart: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of two sizes that differ in `apart` bits at least can be alike."""
+    total = size.astype(np.int64) + other
+    most = (total - apart) // 2  # shingles in common
+    return most * 100 >= percent * (total - most)
+
+
+def sets_of(docs: DataFrame, owners: DataFrame, form: Callable[[np.ndarray], bytes]) -> DataFrame:
+    """Shingles, as `form` writes them, of one document for each node of `owners` (node, doc_id).
 
     A bitmap of fixed size over hashed ids lets a scan of all documents skip the others, so no
     text is shuffled; the join then drops those that only share a bit.
@@ -194,7 +210,7 @@ def sets_of(docs: DataFrame, owners: DataFrame) -> DataFrame:
             for i, j, shingles, row in _shingles(batch.column("text")):
                 shingles, row = _distinct(shingles, row, shingles)
                 cuts = np.searchsorted(row, np.arange(j - i + 1))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[i:j], pa.array([shingles[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())], ["doc_id", "shingles"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[i:j], pa.array([form(shingles[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())], ["doc_id", "shingles"])
 
     found = docs.select("doc_id", "text", bit.alias("bit")).mapInArrow(collect, f"doc_id {kinds}, shingles binary")
     return found.join(owners, "doc_id").select("node", "shingles")
@@ -217,8 +233,42 @@ def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left_set", "right_set").mapInArrow(compare, "a long, b long")
 
 
-def sizes_allow(a: Column, b: Column, percent: int) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def possible(pairs: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (a, b, their sizes and bitmaps) that the bound leaves."""
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(batch), -1) for c in ("a_bits", "b_bits"))
+            kept = within_bound(batch.column("a_size").to_numpy(), batch.column("b_size").to_numpy(), np.bitwise_count(left ^ right).sum(1, dtype=np.int64), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(kept))
+
+    return pairs.select("a", "b", "a_size", "b_size", "a_bits", "b_bits").mapInArrow(bound, "a long, b long")
+
+
+def across(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets under one key that lie in different components and that the bound leaves.
+
+    `rows` has key, node, size, component and bits.
+    """
+    parts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        key, node, size, component = (table.column(c).to_numpy() for c in ("key", "node", "size", "component"))
+        bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(len(key), -1)
+        order = np.lexsort((size, key))
+        key, node, size, component, bits = key[order], node[order], size[order].astype(np.int64), component[order], bits[order]
+        ends = np.searchsorted(key, key, "right")
+        found = []
+        for k in range(len(key)):
+            others = slice(k + 1, ends[k])
+            near = np.flatnonzero((component[others] != component[k]) & (size[k] * 100 >= size[others] * percent)) + k + 1
+            if len(near):
+                near = near[within_bound(size[k], size[near], np.bitwise_count(bits[near] ^ bits[k]).sum(1, dtype=np.int64), percent)]
+                found.append(np.stack([np.minimum(node[k], node[near]), np.maximum(node[k], node[near])]))
+        pairs = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *found], 1), axis=1)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    return rows.groupBy(F.pmod(F.xxhash64("key"), F.lit(parts))).applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -235,20 +285,25 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     met = settled(meetings(docs, rarity, int(_rarity(max(500, 20 * total / CELLS))), percent))
 
     # One document stands for all with the same set.
-    owners = found.join(met.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    sets = settled(sets_of(docs, owners))
-
-    to_hub = settled(met.where((F.col("node") != F.col("hub")) & sizes_allow(F.col("size"), F.col("hub_size"), percent)).select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
-    links = settled(alike(to_hub, sets, percent))
-    joined = connected_components(links)
-
-    placed = met.join(joined, "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("component"))
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    apart = settled(placed.join(open_keys, "key", "left_semi"))
-    x, y = apart.alias("x"), apart.alias("y")
-    across = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & sizes_allow(F.col("x.size"), F.col("y.size"), percent))
-    rest = across.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct().join(to_hub, ["a", "b"], "left_anti")
-    groups = connected_components(links.unionByName(alike(rest, sets, percent)))
+    owners = settled(found.join(met.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+    bits = settled(sets_of(docs, owners, parity)).withColumnRenamed("shingles", "bits")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = settled(pairs)
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        return settled(alike(pairs, settled(sets_of(docs, owners.join(nodes, "node", "left_semi"), np.ndarray.tobytes)), percent))
+
+    fits = F.least("size", "hub_size") * 100 >= F.greatest("size", "hub_size") * percent
+    to_hub = met.where((F.col("node") != F.col("hub")) & fits).select(F.col("hub").alias("a"), F.col("node").alias("b"), F.col("hub_size").alias("a_size"), F.col("size").alias("b_size")).distinct()
+    for side in ("a", "b"):
+        to_hub = to_hub.join(bits.select(F.col("node").alias(side), F.col("bits").alias(f"{side}_bits")), side)
+    links = linked(possible(to_hub, percent))
+
+    placed = settled(met.join(connected_components(links), "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("component")))
+    members = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("all"))
+    open_keys = members.where("low < high").groupBy("n", "all").agg(F.min("key").alias("key"))  # keys with the same sets give the same pairs
+    rest = across(placed.join(open_keys.select("key"), "key", "left_semi").join(bits, "node"), percent)
+    groups = connected_components(links.unionByName(linked(rest)))
 
     own = found.join(groups, "node", "left").withColumn("group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
     first = own.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
