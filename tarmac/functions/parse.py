@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns end in \z, since $ also matches before a final line break.
 # Flight dates are reported as 'M/D/YYYY h:mm:ss AM' with one- or two-digit month, day and hour.
-FLIGHT_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} (AM|PM)$"
+FLIGHT_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} (AM|PM)\z"
 
 # A plain decimal numeral: optional sign, digits with an optional fraction, no exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
-INTEGER_PATTERN = r"^[+-]?\d+$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 # Numerals a CSV reader accepts for a floating-point column, including an exponent.
-FLOAT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+FLOAT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 # Reporting files stamp every flight date at midnight in this exact clock text.

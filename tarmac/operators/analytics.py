@@ -382,22 +382,22 @@ def carrier_airport_share(flights: DataFrame) -> DataFrame:
 def on_time_streaks(flights: DataFrame) -> DataFrame:
     """Per scheduled leg, the longest run of consecutive calendar days arriving on time.
 
-    The flight key makes (leg, day) unique, so a leg has at most one row per day: runs are
-    found with the gaps-and-islands trick (day number minus row number is constant along a
-    run) over the leg's good days only.
+    A day is good when any flight of the leg arrived on time that day. The day number minus
+    the good days so far is constant along a run of good days and grows at every other day.
     """
-    legs = flights.select(*LEG).distinct()
-    good = flights.filter(F.col("arr_del15") == 0).select(*LEG, F.unix_date(F.to_date("fl_date")).alias("d"))
-    island = F.col("d") - F.row_number().over(Window.partitionBy(*LEG).orderBy("d"))
+    days = flights.groupBy(*LEG, F.unix_date(F.to_date("fl_date")).alias("d")).agg(
+        F.max(F.when(F.col("arr_del15") == 0, 1).otherwise(0)).alias("good")
+    )
+    so_far = Window.partitionBy(*LEG).orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     runs = (
-        good.withColumn("_island", island)
-        .groupBy(*LEG, "_island")
-        .agg(F.count(F.lit(1)).alias("length"), F.min("d").alias("start"))
+        days.withColumn("_run", F.col("d") - F.sum("good").over(so_far))
+        .groupBy(*LEG, "_run")
+        .agg(F.sum("good").alias("length"), F.min(F.when(F.col("good") == 1, F.col("d"))).alias("start"))
     )
     best = runs.groupBy(*LEG).agg(F.max(F.struct(F.col("length"), (-F.col("start")).alias("neg_start"))).alias("b"))
-    return legs.join(best, list(LEG), "left").select(
+    return best.select(
         *LEG,
-        F.coalesce(F.col("b.length").cast("int"), F.lit(0)).alias("longest_streak"),
+        F.col("b.length").cast("int").alias("longest_streak"),
         F.date_from_unix_date(-F.col("b.neg_start")).alias("streak_start"),
     )
 
@@ -488,18 +488,10 @@ def carrier_route_cube(flights: DataFrame) -> DataFrame:
     )
 
 
-def route_report(flights: DataFrame, origin: int | None = None, dest: int | None = None) -> DataFrame:
-    """One route's metrics overall, by carrier, by time bucket and by weekday.
-
-    Default route: the one with the most rows (ties: smaller origin, then smaller dest). With
-    an explicit route the filter reaches the Parquet scan; the default needs one route count.
-    """
-    if origin is None or dest is None:
-        top = F.broadcast(busiest(flights, ROUTE))
-        rows = flights.join(top, list(ROUTE), "left_semi")
-    else:
-        rows = flights.filter((F.col("origin_airport_id") == origin) & (F.col("dest_airport_id") == dest))
-    return route_breakdown(rows)
+def check_endpoints(origin: int | str | None, dest: int | str | None) -> None:
+    """A route needs both of its endpoints; neither stands for the default route."""
+    if (origin is None) != (dest is None):
+        raise ValueError("give both the origin and the destination of a route, or neither")
 
 
 def route_breakdown(rows: DataFrame) -> DataFrame:
@@ -535,22 +527,8 @@ def airport_with_code(airports: DataFrame, code: str, id_column: str) -> DataFra
 def with_route_codes(report: DataFrame, airports: DataFrame) -> DataFrame:
     """A route report with the origin and destination codes in front."""
     codes = airport_codes(airports)
-    o_names = F.broadcast(codes.select(F.col("airport_id").alias("origin_airport_id"), F.col("code").alias("origin_code")))
-    d_names = F.broadcast(codes.select(F.col("airport_id").alias("dest_airport_id"), F.col("code").alias("dest_code")))
+    o_names = codes.select(F.col("airport_id").alias("origin_airport_id"), F.col("code").alias("origin_code"))
+    d_names = codes.select(F.col("airport_id").alias("dest_airport_id"), F.col("code").alias("dest_code"))
     return report.join(o_names, "origin_airport_id", "left").join(d_names, "dest_airport_id", "left").select(
         "origin_code", "dest_code", *ROUTE, "dimension", "value", *SUMMARY_COLUMNS
     )
-
-
-def route_report_by_codes(
-    flights: DataFrame, airports: DataFrame, origin_code: str | None = None, dest_code: str | None = None
-) -> DataFrame:
-    """The route report for a route given by three-letter airport codes, with the codes in
-    front; without codes, the busiest route. `airports` holds one row per airport (a bounded
-    dimension, broadcast)."""
-    if origin_code is None or dest_code is None:
-        return with_route_codes(route_report(flights), airports)
-    on_route = flights.join(F.broadcast(airport_with_code(airports, origin_code, "origin_airport_id")), "origin_airport_id", "left_semi").join(
-        F.broadcast(airport_with_code(airports, dest_code, "dest_airport_id")), "dest_airport_id", "left_semi"
-    )
-    return with_route_codes(route_breakdown(on_route), airports)

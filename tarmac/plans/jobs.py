@@ -23,6 +23,7 @@ from tarmac.operators.normalization import normalize_rows, normalize_with_rollov
 from tarmac.operators.validation import require_valid, validation_report
 from tarmac.plans.workspace import run_dir
 from tarmac.schema import CLEAN_SCHEMA, FLIGHT_COLUMNS, KEY, LANDING_ORDER, NORMALIZED_COLUMNS
+from tarmac.sources.landing_csv import scan_landing_csv
 from tarmac.sources.lookups import checked_airports, code_lookups
 from tarmac.sources.tables import airports, code_tables, ontime_rows
 
@@ -62,6 +63,13 @@ def clean_flights_job(raw: DataFrame, output_path: str, strict: bool = False) ->
     return write_validated(rows, output_path)
 
 
+def clean_landed_csv(spark: SparkSession, csv_path: str, output_path: str, multi_line: bool = False) -> dict[str, int]:
+    """From a folder of landed CSV files to the validated cleaned table at `output_path`.
+    A file's modification time counts as its landing time."""
+    raw = scan_landing_csv(spark, csv_path, multi_line=multi_line, with_landing_time=True)
+    return clean_flights_job(raw, output_path)
+
+
 def _write(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Overwrite `path`; with `partition_by`, rows are first shuffled on the partition columns
     plus the flight key, so each task writes a few large files per partition rather than

@@ -253,8 +253,10 @@ def route_report(spark: SparkSession, tables_dir: str, origin: int | None = None
     An explicit route is pushed down to the Parquet scan. The default route is counted over
     the cleaned key columns only; then just that route's raw lines are cleaned in full (the
     route is part of the flight key), so the wide cleaning shuffle carries one route."""
-    if origin is not None and dest is not None:
-        return an.route_report(normalized_flights(spark, tables_dir), origin, dest)
+    an.check_endpoints(origin, dest)
+    if origin is not None:
+        on_route = (F.col("origin_airport_id") == origin) & (F.col("dest_airport_id") == dest)
+        return an.route_breakdown(normalized_flights(spark, tables_dir).filter(on_route))
     top = an.busiest(normalized_flights(spark, tables_dir), ROUTE)
     return an.route_breakdown(normalized_flights_where(spark, tables_dir, top, ROUTE))
 
@@ -264,8 +266,9 @@ def route_report_by_codes(
 ) -> DataFrame:
     """The route report for airport codes such as 'ORD' and 'LGA' (default: busiest route).
     The codes are resolved to ids first, so only that route's raw lines are cleaned."""
+    an.check_endpoints(origin_code, dest_code)
     dim = checked_airports(airports(spark, tables_dir))
-    if origin_code is None or dest_code is None:
+    if origin_code is None:
         return an.with_route_codes(route_report(spark, tables_dir), dim)
     flights = normalized_flights_where(
         spark,

@@ -1,5 +1,5 @@
 WITH legs AS (SELECT DISTINCT op_unique_carrier, op_carrier_fl_num, origin_airport_id, dest_airport_id FROM normalized),
-good AS (SELECT op_unique_carrier, op_carrier_fl_num, origin_airport_id, dest_airport_id, fl_date::DATE AS d
+good AS (SELECT DISTINCT op_unique_carrier, op_carrier_fl_num, origin_airport_id, dest_airport_id, fl_date::DATE AS d
          FROM normalized WHERE arr_del15 = 0),
 isl AS (SELECT *, d - (row_number() OVER (PARTITION BY op_unique_carrier, op_carrier_fl_num, origin_airport_id, dest_airport_id ORDER BY d))::INTEGER AS island FROM good),
 runs AS (SELECT op_unique_carrier, op_carrier_fl_num, origin_airport_id, dest_airport_id, count(*) AS len, min(d) AS start FROM isl GROUP BY op_unique_carrier, op_carrier_fl_num, origin_airport_id, dest_airport_id, island),

@@ -1,8 +1,7 @@
 """Code/description lookups and the airport dimension, read and checked before joining.
 
-Lookups are small and bounded (a few hundred codes each), so flights join them with a
-broadcast hash join; the size is measured first, and a lookup over the limit is joined
-with a regular shuffle join instead.
+Lookups carry no join hints: Spark broadcasts one that its size in bytes allows and shuffles
+a larger one.
 """
 
 from __future__ import annotations
@@ -12,9 +11,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped to every executor for a broadcast join.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 class DuplicateCodeError(ValueError):
     """A lookup repeats a code with different descriptions."""
@@ -52,17 +48,16 @@ def lookup_from_code_tables(code_tables: DataFrame, name: str) -> DataFrame:
     return code_tables.filter(F.col("lookup") == name).select("code", "description")
 
 
-def checked_lookup(lookup: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Drop exact copies, reject a code that still repeats, and mark the lookup for broadcast
-    when its measured row count is within `limit`. One small aggregation is run."""
+def checked_lookup(lookup: DataFrame) -> DataFrame:
+    """Drop exact copies and reject a code that still repeats. One small aggregation is run."""
     lookup = lookup.select("code", "description").distinct()
     stats = lookup.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("code").alias("codes")).first()
     if stats["rows"] != stats["codes"]:
         raise DuplicateCodeError(f"lookup repeats {stats['rows'] - stats['codes']} code(s) with different descriptions")
-    return F.broadcast(lookup) if stats["rows"] <= limit else lookup
+    return lookup
 
 
-def code_lookups(code_tables: DataFrame, names: Iterable[str], limit: int = BROADCAST_ROW_LIMIT) -> dict[str, DataFrame]:
+def code_lookups(code_tables: DataFrame, names: Iterable[str]) -> dict[str, DataFrame]:
     """Several checked lookups from the combined code table with a single small aggregation."""
     names = list(names)
     dedup = code_tables.filter(F.col("lookup").isin(*names)).select("lookup", "code", "description").distinct()
@@ -77,8 +72,7 @@ def code_lookups(code_tables: DataFrame, names: Iterable[str], limit: int = BROA
         rows, codes = stats.get(name, (0, 0))
         if rows != codes:
             raise DuplicateCodeError(f"lookup {name} repeats {rows - codes} code(s) with different descriptions")
-        table = dedup.filter(F.col("lookup") == name).select("code", "description")
-        out[name] = F.broadcast(table) if rows <= limit else table
+        out[name] = dedup.filter(F.col("lookup") == name).select("code", "description")
     return out
 
 
@@ -93,16 +87,8 @@ def decode(
     return df.join(lk, code == F.col(f"_{name}_code"), "left").drop(f"_{name}_code")
 
 
-def broadcast_within(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """`df` marked for broadcast when its measured row count is within `limit` (one count);
-    otherwise unchanged, so the join shuffles and adaptive execution can split skew."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
-def checked_airports(airports: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def checked_airports(airports: DataFrame) -> DataFrame:
     """The airport dimension with one row per airport_id (exact copies dropped; of rows that
-    disagree, the smallest is kept), marked for broadcast when within `limit` rows."""
+    disagree, the smallest is kept)."""
     cols = [c for c in airports.columns if c != "airport_id"]
-    one = airports.groupBy("airport_id").agg(F.min(F.struct(*cols)).alias("a")).select("airport_id", "a.*")
-    rows = one.count()
-    return F.broadcast(one) if rows <= limit else one
+    return airports.groupBy("airport_id").agg(F.min(F.struct(*cols)).alias("a")).select("airport_id", "a.*")
