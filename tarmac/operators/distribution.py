@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.schema import ROUTE
+from tarmac.functions.clock import clock_hour, fix_midnight
+from tarmac.operators.cleaning import convert_key, keep_first_per_key, key_is_complete
+from tarmac.schema import KEY, LANDING_ORDER, ROUTE
 
 PERCENTILES: tuple[int, ...] = (50, 90, 99)
 
@@ -48,3 +50,14 @@ def approx_distinct_flight_numbers(flights: DataFrame, rsd: float = 0.01) -> Dat
         F.count(F.lit(1)).alias("flights"),
         F.approx_count_distinct("op_carrier_fl_num", rsd).alias("distinct_flight_numbers"),
     )
+
+
+def taxi_out_by_origin(raw: DataFrame) -> DataFrame:
+    """Minutes from gate to take-off per departure airport and scheduled departure hour: flights
+    with a value, their mean and their 90th percentile (interpolated). Landed lines carry the
+    minutes, cleaned flights do not, so the first line of each flight is taken here."""
+    lines = convert_key(raw.select(*LANDING_ORDER, *KEY, "crs_dep_time", "taxi_out")).filter(key_is_complete())
+    flights = keep_first_per_key(lines, columns=["origin_airport_id", "crs_dep_time", "taxi_out"]).filter("taxi_out is not null")
+    return flights.groupBy("origin_airport_id", clock_hour(fix_midnight(F.col("crs_dep_time"))).alias("crs_dep_hour")).agg(
+        F.count(F.lit(1)).alias("flights"), F.avg("taxi_out").alias("avg_taxi_out"), F.percentile("taxi_out", F.lit(0.9)).alias("p90_taxi_out")
+    )

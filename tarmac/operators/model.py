@@ -29,13 +29,13 @@ def model_features(flights: DataFrame) -> DataFrame:
 
 
 def late_arrival_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
-    indexers = [StringIndexer(inputCol=f"f_{c}", outputCol=f"i_{c}", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=[f"f_{c}" for c in CATEGORICAL], outputCols=[f"i_{c}" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(
         inputCols=[f"i_{c}" for c in CATEGORICAL], outputCols=[f"v_{c}" for c in CATEGORICAL], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=[f"v_{c}" for c in CATEGORICAL], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def fit_late_arrival(train: DataFrame, reg_param: float = 0.01) -> PipelineModel:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.parse import parse_flight_date
 from tarmac.operators.cleaning import conform, convert_key, drop_exact_duplicates, key_is_complete, keep_first_per_key
+from tarmac.operators.normalization import repaired_flag
 from tarmac.schema import FLIGHT_COLUMNS, HOUR_COLUMNS, KEY, LANDING_ORDER, RAW_COLUMNS
 
 
@@ -94,12 +95,10 @@ def group_distinct_values(stages: Sequence[tuple[str, DataFrame]], key: str = "c
 def count_exact_duplicates(raw: DataFrame) -> DataFrame:
     """Rows repeating an earlier row (three equal rows count 2), over the 33 flight columns
     and over whole lines; nulls compare equal, text compares exactly."""
-    def repeats(cols: Sequence[str]) -> DataFrame:
-        return raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).agg(F.sum(F.col("n") - 1).alias("d"))
-
-    flight = repeats(FLIGHT_COLUMNS).select(F.lit("flight_columns").alias("scope"), "d")
-    whole = repeats(raw.columns).select(F.lit("all_columns").alias("scope"), "d")
-    return flight.unionByName(whole).select("scope", F.coalesce(F.col("d"), F.lit(0)).cast("bigint").alias("duplicate_rows"))
+    lines = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    flights = lines.groupBy(*FLIGHT_COLUMNS).agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("lines"))
+    repeats = [("flight_columns", F.sum(F.col("rows") - 1)), ("all_columns", F.sum(F.col("rows") - F.col("lines")))]
+    return _unpivot(flights.agg(*[F.coalesce(n, F.lit(0)).alias(scope) for scope, n in repeats]), [], [(scope, F.col(scope)) for scope, _ in repeats], ("scope", "duplicate_rows"))
 
 
 def duplicate_key_rows(raw: DataFrame) -> DataFrame:
@@ -122,22 +121,18 @@ def column_ranges(clean: DataFrame, normalized: DataFrame) -> DataFrame:
     return before.unionByName(after).select("stage", "column_name", F.col("min_value").cast("int"), F.col("max_value").cast("int"))
 
 
-def flag_delay_bounds(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """Per stage and direction: smallest minutes flagged late, largest minutes flagged on time."""
-    parts = []
-    for stage, df in stages:
+def flag_delay_bounds(unrepaired: DataFrame) -> DataFrame:
+    """Before and after the repair of the delay flags, per direction: smallest minutes flagged
+    late and largest minutes flagged on time. Takes normalized flights with flags as reported."""
+    bounds, rows = [], []
+    for stage in ("before_repair", "after_repair"):
         for d in ("dep", "arr"):
-            flag, minutes = F.col(f"{d}_del15"), F.col(f"{d}_delay_new")
-            parts.append(
-                df.agg(
-                    F.min(F.when(flag == 1, minutes)).alias("min_late_minutes"),
-                    F.max(F.when(flag == 0, minutes)).alias("max_on_time_minutes"),
-                ).select(F.lit(stage).alias("stage"), F.lit(d).alias("direction"), "min_late_minutes", "max_on_time_minutes")
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            flag, minutes, n = F.col(f"{d}_del15"), F.col(f"{d}_delay_new"), len(rows)
+            if stage == "after_repair":
+                flag = repaired_flag(flag, minutes)
+            bounds += [F.min(F.when(flag == 1, minutes)).alias(f"late{n}"), F.max(F.when(flag == 0, minutes)).alias(f"on_time{n}")]
+            rows.append(f"'{stage}', '{d}', late{n}, on_time{n}")
+    return unrepaired.agg(*bounds).selectExpr(f"stack({len(rows)}, {', '.join(rows)}) as (stage, direction, min_late_minutes, max_on_time_minutes)")
 
 
 def hour_24_rows(clean: DataFrame) -> DataFrame:
@@ -291,20 +286,22 @@ def airport_attribute_conflicts(clean: DataFrame, airports: DataFrame) -> DataFr
 DUPLICATE_LINE, NULL_KEY, DUPLICATE_KEY = "duplicate_line", "null_key", "duplicate_key"
 
 
-def quarantine(raw: DataFrame, stored_keys: DataFrame | None = None) -> DataFrame:
+def quarantine(raw: DataFrame, stored_keys: DataFrame | None = None, stored_file: str | None = None) -> DataFrame:
     """Every raw row cleaning drops, as (file_name, line_no, reason, rows).
 
     Copies of one landed line collapse to the line (one copy takes its fate, the others are
     'duplicate_line'); a line is 'null_key' when a standardized key column is null, else
     'duplicate_key' when an earlier line (or `stored_keys`, keys already stored) holds its key.
     Winners come from the group-limited keep-first, joined back on the line id, which is
-    unique, so no hot flight key is ever gathered in one task.
+    unique, so no hot flight key is ever gathered in one task. Where a landed file may be stored
+    more than once, `stored_file` names the column that tells its copies apart, and a line counts
+    as often as the copy with most of it holds it.
     """
-    keyed = convert_key(raw.select(*LANDING_ORDER, *KEY))
-    lines = keyed.groupBy("file_name", "line_no").agg(
-        F.count(F.lit(1)).alias("copies"),
-        *[F.any_value(c).alias(c) for c in ("landed_at", *KEY)],
-    )
+    line, rest = ("file_name", "line_no"), [F.any_value(c).alias(c) for c in ("landed_at", *KEY)]
+    stored = (stored_file,) if stored_file else ()
+    lines = convert_key(raw.select(*LANDING_ORDER, *KEY, *stored)).groupBy(*line, *stored).agg(F.count(F.lit(1)).alias("copies"), *rest)
+    if stored:
+        lines = lines.groupBy(*line).agg(F.max("copies").alias("copies"), *rest)
     complete = lines.filter(key_is_complete())
     if stored_keys is not None:
         complete = complete.join(stored_keys.select(*KEY), list(KEY), "left_anti")

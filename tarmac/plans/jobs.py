@@ -10,10 +10,10 @@ session's checkpoint directory and return the stored table.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import features as ft
@@ -107,25 +107,37 @@ def raw_to_normalized_job(
     return spark.read.parquet(normalized_path).select(*NORMALIZED_COLUMNS)
 
 
+def in_flight_months(rows: DataFrame) -> Column:
+    """Whether fl_date lies in a month that `rows` has flights in. The ranges reach the scan, so
+    one very old flight date does not cause the months in between to be read."""
+    months = rows.where("fl_date is not null").select(F.trunc("fl_date", "month"), F.last_day("fl_date")).distinct().collect()
+    spans: list[list[date]] = []
+    for start, end in sorted(map(tuple, months)):
+        if spans and start - spans[-1][1] == timedelta(days=1):
+            spans[-1][1] = end
+        else:
+            spans.append([start, end])
+    inside = F.lit(False)
+    for start, end in spans:
+        # Literals as text cast to timestamp_ntz: no time zone touches the bounds.
+        low, high = (F.lit(text).cast("timestamp_ntz") for text in (f"{start} 00:00:00", f"{end} 23:59:59.999999"))
+        inside = inside | F.col("fl_date").between(low, high)
+    return inside
+
+
 def merge_new_rows(spark: SparkSession, stored_path: str, new_raw: DataFrame) -> int:
     """Append to the stored cleaned table the cleaned new rows whose key it lacks.
 
     Among new rows the first by landing order wins; a stored key is never replaced, so
-    merging the same rows again appends nothing. Only stored keys inside the new rows' flight
-    date span are read (a pushed-down range filter), so the cost of a merge follows the new
+    merging the same rows again appends nothing. Only stored keys of the new rows' flight
+    months are read (a pushed-down filter), so the cost of a merge follows the new
     rows, not the size of the stored table. The append commits as one job: a failure leaves
     the stored table as it was. Returns the number of rows appended.
     """
     fresh = clean_rows(new_raw).persist(StorageLevel.MEMORY_AND_DISK)
     additions = None
     try:
-        first_day, last_day = fresh.agg(F.min("fl_date"), F.max("fl_date")).first()
-        if first_day is None:
-            return 0
-        # Literals as text cast to timestamp_ntz: no time zone touches the bounds.
-        low, high = (F.lit(d.isoformat(sep=" ")).cast("timestamp_ntz") for d in (first_day, last_day))
-        span = F.col("fl_date").between(low, high)
-        stored_keys = spark.read.schema(CLEAN_SCHEMA).parquet(stored_path).filter(span).select(*KEY)
+        stored_keys = spark.read.schema(CLEAN_SCHEMA).parquet(stored_path).filter(in_flight_months(fresh)).select(*KEY)
         additions = fresh.join(stored_keys, list(KEY), "left_anti").select(*FLIGHT_COLUMNS)
         additions = additions.persist(StorageLevel.MEMORY_AND_DISK)
         require_valid(additions)

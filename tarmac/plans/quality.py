@@ -64,10 +64,7 @@ def column_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flag_delay_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Smallest late-flagged and largest on-time-flagged minutes, before and after flag repair."""
-    clean = cleaned_flights(spark, tables_dir)
-    return pf.flag_delay_bounds(
-        [("before_repair", normalize_rows(clean, repair_flags=False)), ("after_repair", normalize_rows(clean))]
-    )
+    return pf.flag_delay_bounds(normalize_rows(cleaned_flights(spark, tables_dir), repair_flags=False))
 
 
 def hour_24_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tarmac.operators import model as mdl
 from tarmac.plans.stages import normalized_flights, normalized_flights_where
 from tarmac.schema import ROUTE
 from tarmac.sources.lookups import checked_airports, checked_lookup, code_lookups, lookup_from_code_tables
-from tarmac.sources.tables import airports, code_tables
+from tarmac.sources.tables import airports, code_tables, ontime_rows
 
 
 def _lookup(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -321,6 +321,11 @@ def approx_distinct_flight_numbers(spark: SparkSession, tables_dir: str) -> Data
     return dist.approx_distinct_flight_numbers(normalized_flights(spark, tables_dir))
 
 
+def taxi_out_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and 90th percentile taxi-out minutes per departure airport and hour."""
+    return dist.taxi_out_by_origin(ontime_rows(spark, tables_dir))
+
+
 def late_arrival_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late-arrival probability of every 2024 flight from a model learned on 2023 flights."""
     return mdl.late_arrival_model(normalized_flights(spark, tables_dir))
