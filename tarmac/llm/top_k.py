@@ -67,8 +67,10 @@ def blocked(vectors: DataFrame, middles: np.ndarray, size: int, parts: int) -> D
             yield block()
 
     placed = vectors.mapInArrow(nearest, "vec_id long, whole binary, cluster int")
-    # A cluster is dealt to several tasks, so that like vectors never fill one task.
-    dealt = placed.repartition(parts, "cluster", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, parts // 8)))).sortWithinPartitions("cluster", "vec_id")
+    # A cluster is cut by its number of vectors, so that like vectors never fill one task and
+    # blocks are full whatever the number of tasks.
+    pieces = 1 + vectors.count() // (64 * size)
+    dealt = placed.repartition(parts, "cluster", F.pmod(F.xxhash64("vec_id"), F.lit(pieces))).sortWithinPartitions("cluster", "vec_id")
     return dealt.mapInArrow(cut, "block long, ids binary, whole binary, low binary, high binary")
 
 
