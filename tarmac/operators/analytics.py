@@ -445,19 +445,16 @@ def return_to_origin_rate(flights: DataFrame) -> DataFrame:
 
 def route_directory(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """All directed routes flown, with airport codes and cities, the usual distance and carriers."""
-    # Most frequent distance per route: count (route, distance) pairs first, a bounded set.
-    by_distance = flights.filter(F.col("distance").isNotNull()).groupBy(*ROUTE, "distance").count()
-    usual = by_distance.groupBy(*ROUTE).agg(
-        F.max(F.struct(F.col("count"), (-F.col("distance")).alias("neg_distance"))).alias("m")
-    ).select(*ROUTE, (-F.col("m.neg_distance")).alias("distance"))
-    per = flights.groupBy(*ROUTE).agg(
-        F.count_distinct("op_unique_carrier").alias("carriers"), F.count(F.lit(1)).alias("flights")
+    counts = flights.groupBy(*ROUTE, "distance", "op_unique_carrier").agg(F.count(F.lit(1)).alias("n"))
+    at_distance = F.sum("n").over(Window.partitionBy(*ROUTE, "distance"))
+    often = F.max(F.when(F.col("distance").isNotNull(), F.struct("at_distance", (-F.col("distance")).alias("neg_distance"))))
+    per = counts.withColumn("at_distance", at_distance).groupBy(*ROUTE).agg(
+        (-often["neg_distance"]).alias("distance"), F.count_distinct("op_unique_carrier").alias("carriers"), F.sum("n").alias("flights")
     )
     o = airports.select(F.col("airport_id").alias("origin_airport_id"), F.col("airport_code").alias("origin_code"), F.col("city_name").alias("origin_city"))
     d = airports.select(F.col("airport_id").alias("dest_airport_id"), F.col("airport_code").alias("dest_code"), F.col("city_name").alias("dest_city"))
     return (
-        per.join(usual, list(ROUTE), "left")
-        .join(o, "origin_airport_id", "left")
+        per.join(o, "origin_airport_id", "left")
         .join(d, "dest_airport_id", "left")
         .select(*ROUTE, "origin_code", "origin_city", "dest_code", "dest_city", "distance", "carriers", "flights")
     )

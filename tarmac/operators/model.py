@@ -3,8 +3,8 @@
 Features are only what is known before departure: carrier, scheduled departure hour,
 month and weekday, each one-hot encoded (a route one-hot over-fits small routes and scored
 worse on held-out flights). A regularized logistic regression from
-Spark ML is fitted on the training flights (distributed: each iteration is one aggregation
-over the partitions) and scores the other flights by broadcasting its coefficients. The
+Spark ML is fitted on the training flights, counted by features and label, and scores the
+other flights by broadcasting its coefficients. The
 category indexes are small (bounded by carriers, hours, months and weekdays), so nothing large
 reaches the driver.
 """
@@ -34,14 +34,21 @@ def late_arrival_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeli
         inputCols=[f"i_{c}" for c in CATEGORICAL], outputCols=[f"v_{c}" for c in CATEGORICAL], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=[f"v_{c}" for c in CATEGORICAL], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="flights", regParam=reg_param, maxIter=max_iter)
     return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def fit_late_arrival(train: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    """Fit on flights with a known arrival flag (label = arr_del15)."""
-    rows = model_features(train.filter(F.col("arr_del15").isNotNull())).withColumn("label", F.col("arr_del15").cast("double"))
-    return late_arrival_pipeline(reg_param).fit(rows)
+    """Fit on flights with a known arrival flag (label = arr_del15).
+
+    Flights alike in every feature and in the label become one weighted row, so the flights are
+    read once, and each iteration works on as many rows as there are combinations."""
+    known = model_features(train.filter(F.col("arr_del15").isNotNull())).withColumn("label", F.col("arr_del15").cast("double"))
+    rows = known.groupBy(*[f"f_{c}" for c in CATEGORICAL], "label").agg(F.count(F.lit(1)).alias("flights")).persist()
+    try:
+        return late_arrival_pipeline(reg_param).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def score_late_arrival(model: PipelineModel, flights: DataFrame) -> DataFrame:

@@ -83,13 +83,11 @@ def distinct_values(df: DataFrame, columns: Sequence[str] = DISTINCT_COLUMNS) ->
     return long.distinct()
 
 
-def group_distinct_values(stages: Sequence[tuple[str, DataFrame]], key: str = "cancelled", value: str = "dep_del15") -> DataFrame:
-    """Distinct (key, value) pairs per stage; a null value is kept, a null key is left out."""
-    parts = [df.filter(F.col(key).isNotNull()).select(F.lit(n).alias("stage"), key, value).distinct() for n, df in stages]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def group_distinct_values(df: DataFrame, stages: Sequence[tuple[str, str]], key: str = "cancelled", value: str = "dep_del15") -> DataFrame:
+    """Distinct (key, value) pairs per stage; a null value is kept, a null key is left out.
+    `stages` names the column that holds each stage's value."""
+    long = _unpivot(df.filter(F.col(key).isNotNull()), [key], [(stage, F.col(c)) for stage, c in stages], ("stage", value))
+    return long.select("stage", key, value).distinct()
 
 
 def count_exact_duplicates(raw: DataFrame) -> DataFrame:
@@ -264,11 +262,11 @@ def airport_attribute_conflicts(clean: DataFrame, airports: DataFrame) -> DataFr
     spellings, sides whose city differs from the dimension (ignoring case), and whether the
     dimension knows the id. Sides are counted per (id, city, state) before joining the
     dimension, so the join sees one row per spelling, not per flight."""
-    sides = clean.select(
-        F.col("origin_airport_id").alias("airport_id"), F.col("origin_city_name").alias("city"), F.col("origin_state_abr").alias("state")
-    ).unionByName(
-        clean.select(F.col("dest_airport_id").alias("airport_id"), F.col("dest_city_name").alias("city"), F.col("dest_state_abr").alias("state"))
-    ).filter(F.col("airport_id").isNotNull())
+    ends = [
+        F.struct(F.col(f"{end}_airport_id").alias("airport_id"), F.col(f"{end}_city_name").alias("city"), F.col(f"{end}_state_abr").alias("state"))
+        for end in ("origin", "dest")
+    ]
+    sides = clean.select(F.inline(F.array(*ends))).filter(F.col("airport_id").isNotNull())
     spellings = sides.groupBy("airport_id", "city", "state").agg(F.count(F.lit(1)).alias("n"))
     dim = airports.select("airport_id", F.col("city_name").alias("dim_city"), F.lit(True).alias("known"))
     joined = spellings.join(dim, "airport_id", "left")
@@ -312,8 +310,8 @@ def quarantine(raw: DataFrame, stored_keys: DataFrame | None = None, stored_file
         "copies",
         F.when(~key_is_complete(), F.lit(NULL_KEY)).when(F.col("_kept").isNull(), F.lit(DUPLICATE_KEY)).alias("reason"),
     )
-    dropped = fate.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", F.lit(1).cast("bigint").alias("rows"))
-    repeats = fate.filter(F.col("copies") > 1).select(
-        "file_name", "line_no", F.lit(DUPLICATE_LINE).alias("reason"), (F.col("copies") - 1).alias("rows")
+    entries = F.array(
+        F.struct("reason", F.lit(1).cast("bigint").alias("rows")),
+        F.struct(F.lit(DUPLICATE_LINE).alias("reason"), (F.col("copies") - 1).alias("rows")),
     )
-    return dropped.unionByName(repeats)
+    return fate.select("file_name", "line_no", F.inline(entries)).filter("reason is not null and rows > 0")

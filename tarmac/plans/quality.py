@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.operators import profiling as pf
 from tarmac.operators.cleaning import conform
@@ -42,9 +43,8 @@ def distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def group_distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departure delay flags seen with each cancelled value, before and after normalization."""
-    return pf.group_distinct_values(
-        [("clean", cleaned_flights(spark, tables_dir)), ("normalized", normalized_flights(spark, tables_dir))]
-    )
+    reported = cleaned_flights(spark, tables_dir).withColumn("reported", F.col("dep_del15"))
+    return pf.group_distinct_values(normalize_rows(reported, keep=("reported",)), [("clean", "reported"), ("normalized", "dep_del15")])
 
 
 def count_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

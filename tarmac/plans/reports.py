@@ -1,7 +1,9 @@
 """Reports over the normalized flights of a tables folder.
 
 Every function takes the Spark session and the folder holding `ontime_rows`, `airports` and
-`code_tables`, and returns a lazy DataFrame; parameters have the documented defaults.
+`code_tables`, and returns a lazy DataFrame; parameters have the documented defaults. Given
+`tarmac.sources.tables.StoredFlights` in place of the folder, a report starts from the stored
+normalized flights (only `taxi_out_by_origin`, whose column is not part of them, reads raw lines).
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """The flight stages every report starts from, built lazily from the landed raw lines.
 
 `cleaned_flights` and `normalized_flights` are single Spark plans (one shuffle, for the
-keep-first aggregation); a report adds its own aggregation on top, and Spark reuses the
-cleaning exchange when a plan reads the stage twice.
+keep-first aggregation); a report adds its own aggregation on top. Given `StoredFlights`, the
+normalized stage is read from where it was stored and takes no shuffle.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.cleaning import clean_rows
 from tarmac.operators.normalization import normalize_rows
-from tarmac.sources.tables import ontime_rows
+from tarmac.schema import NORMALIZED_COLUMNS
+from tarmac.sources.tables import StoredFlights, ontime_rows
 
 
 def cleaned_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,13 +23,15 @@ def cleaned_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_rows(ontime_rows(spark, tables_dir))
 
 
-def normalized_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+def normalized_flights(spark: SparkSession, tables_dir: str | StoredFlights) -> DataFrame:
     """The cleaned flights with calendar parts, clock hours, time bucket and delay repair (43 columns)."""
+    if isinstance(tables_dir, StoredFlights):
+        return spark.read.parquet(tables_dir.normalized_path).where(tables_dir.only).select(*NORMALIZED_COLUMNS)
     return normalize_rows(cleaned_flights(spark, tables_dir))
 
 
 def normalized_flights_where(
-    spark: SparkSession, tables_dir: str, keys: DataFrame, on: Sequence[str], *more: tuple[DataFrame, Sequence[str]]
+    spark: SparkSession, tables_dir: str | StoredFlights, keys: DataFrame, on: Sequence[str], *more: tuple[DataFrame, Sequence[str]]
 ) -> DataFrame:
     """Normalized flights of the raw lines whose `on` columns match a row of the small `keys`
     frame (broadcast; callers pass frames of proven small size, such as one chosen route);
@@ -38,7 +41,8 @@ def normalized_flights_where(
     ids): lines then only compete with lines of the same value, so cleaning the selected lines
     gives exactly the selected cleaned rows, and only they take the cleaning shuffle.
     """
-    raw = ontime_rows(spark, tables_dir)
+    stored = isinstance(tables_dir, StoredFlights)
+    rows = normalized_flights(spark, tables_dir) if stored else ontime_rows(spark, tables_dir)
     for k, cols in ((keys, on), *more):
-        raw = raw.join(F.broadcast(k), list(cols), "left_semi")
-    return normalize_rows(clean_rows(raw))
+        rows = rows.join(F.broadcast(k), list(cols), "left_semi")
+    return rows.select(*NORMALIZED_COLUMNS) if stored else normalize_rows(clean_rows(rows))
