@@ -6,7 +6,8 @@ a bucket then meet in one group. Buckets outnumber tasks, so a group stays small
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -48,3 +49,26 @@ def regrouped(packed: DataFrame, kind: np.dtype, make: Callable[[np.ndarray], pa
         return make(np.concatenate([unpack(part.as_py(), kind) for part in table.column("rows")]))
 
     return packed.groupBy("bucket").applyInArrow(one, schema)
+
+
+def redealt(packed: DataFrame, kind: np.dtype, make: Callable[[np.ndarray], np.ndarray], by: str, buckets: int) -> DataFrame:
+    """Applies `make` to all records of each bucket and deals the records it returns by their field `by`.
+
+    A task deals what all its buckets gave at once, so the packed values grow with the number of
+    tasks, not with that of old buckets times new ones.
+    """
+
+    def all_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = chain.from_iterable(zip(batch.column("bucket").to_pylist(), batch.column("rows"), strict=True) for batch in batches)
+        held: list[np.ndarray] = []
+        for _, parts in groupby(values, lambda value: value[0]):
+            held.append(make(np.concatenate([unpack(part.as_py(), kind) for _, part in parts])))
+            if sum(map(len, held)) > 1 << 21:
+                rows = np.concatenate(held)
+                held.clear()
+                yield dealt(rows, rows[by], buckets)
+        if held:
+            rows = np.concatenate(held)
+            yield dealt(rows, rows[by], buckets)
+
+    return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(all_of, PACKED)

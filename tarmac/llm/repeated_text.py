@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.records import PACKED, dealt, regrouped
+from tarmac.llm.records import PACKED, dealt, redealt, regrouped
 from tarmac.llm.storage import settled
 from tarmac.llm.suffix_array import Suffixes, maximal_repeats
 from tarmac.llm.text_arrays import BYTE_VALUE, spans, utf8, window_hash, word_hash
@@ -83,14 +83,13 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
                 rows = np.concatenate(found)
                 yield dealt(rows, rows["anchor"], buckets)
 
-    def share(rows: np.ndarray) -> pa.Table:
+    def share(rows: np.ndarray) -> np.ndarray:
         rows = rows[np.argsort(rows["anchor"])]
         starts = np.flatnonzero(np.concatenate([[True], rows["anchor"][1:] != rows["anchor"][:-1]]))
         several = np.minimum.reduceat(rows["doc"], starts) < np.maximum.reduceat(rows["doc"], starts)
-        rows = rows[np.repeat(several, np.diff(np.append(starts, len(rows))))]
-        return pa.Table.from_batches([dealt(rows, rows["doc"], buckets // 4)])
+        return rows[np.repeat(several, np.diff(np.append(starts, len(rows))))]
 
-    shared = regrouped(docs.mapInArrow(find, PACKED), _SEEN, share, PACKED)
+    shared = redealt(docs.mapInArrow(find, PACKED), _SEEN, share, "doc", buckets // 4)
     return regrouped(shared, _SEEN, lambda rows: _by_document(rows, lambda own: np.unique(own["anchor"]).tobytes()), "of long, held binary")
 
 
@@ -194,16 +193,12 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
                 rows["text"][order[again]] = 0
                 yield dealt(rows, rows["anchor"], buckets)
 
-    def settle(rows: np.ndarray) -> pa.Table:
-        found = _earlier(rows)
-        return pa.Table.from_batches([dealt(found, found["doc"], parts)])
-
     def join_spans(rows: np.ndarray) -> pa.Table:
         return _by_document(rows, lambda mine: merged(np.stack([mine["start"], mine["end"]], 1)).tobytes())
 
     # Both joins read the same exchange of documents.
     near = own.join(anchors, own["doc_id"] == anchors["of"], "left").select("doc_id", "text", "held").mapInArrow(gather, PACKED)
-    found = regrouped(regrouped(near, _TEXT, settle, PACKED), _SPAN, join_spans, "of long, held binary").withColumn("copy", F.lit(False)).unionByName(copies)
+    found = regrouped(redealt(near, _TEXT, _earlier, "doc", parts), _SPAN, join_spans, "of long, held binary").withColumn("copy", F.lit(False)).unionByName(copies)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
