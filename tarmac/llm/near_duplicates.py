@@ -5,6 +5,7 @@ prefix. So every set is indexed under the shingles of its prefix, and only sets
 there are compared. A shingle that many documents hold would bring together too many: such
 shingles are dealt to a few classes, the prefix is extended by one shingle per class, and the
 set is indexed under pairs of shingles of one class, at least one of which alike sets share.
+Sets too small to be sure of such a pair are indexed under their frequent shingles as well.
 
 Sets that meet are first compared to one of them. What that links is one component, and only
 sets that meet but lie in different components are compared pair by pair, so large groups
@@ -118,7 +119,8 @@ def _signatures(found: np.ndarray, row: np.ndarray, frequent: np.ndarray, size:
     ends_frequent = np.zeros(len(size), bool)
     filled = size > 0
     ends_frequent[filled] = frequent[(first + prefix - 1)[filled]]
-    for k in np.flatnonzero(ends_frequent & ~few):
+    # Small sets need pairs too: a larger one that shares more shingles than there are classes has no other key for them.
+    for k in np.flatnonzero(ends_frequent & (size > CLASSES)):
         mine = slice(first[k], first[k] + min(size[k], prefix[k] + CLASSES))
         often = found[mine][frequent[mine]]
         for one in range(CLASSES):
@@ -271,18 +273,19 @@ def across(rows: DataFrame, percent: int) -> DataFrame:
     return rows.groupBy(F.pmod(F.xxhash64("key"), F.lit(parts))).applyInArrow(compare, "a long, b long").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = 80, often: int = 500) -> DataFrame:
     """Component of every document under links of at least `percent` Jaccard similarity.
 
     A document's set holds its distinct runs of five words, with A-Z in lower case; a shorter
     text is one run. Returns doc_id, n_shingles and component_id: the smallest doc_id that
     links lead to. Null and empty texts have no shingles and form components of their own.
-    Sets are compared by 64-bit hashes. Only doc_id (unique, not null) and text are read; an
+    Sets are compared by 64-bit hashes. Shingles count as frequent from about `often` documents
+    on, which changes the work but not the result. Only doc_id (unique, not null) and text are read; an
     empty table gives no rows.
     """
     found, rarity = shingle_sets(docs)
     total = found.agg(F.sum("n_shingles")).first()[0] or 0
-    met = settled(meetings(docs, rarity, int(_rarity(max(500, 20 * total / CELLS))), percent))
+    met = settled(meetings(docs, rarity, int(_rarity(max(often, 20 * total / CELLS))), percent))
 
     # One document stands for all with the same set.
     owners = settled(found.join(met.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")))

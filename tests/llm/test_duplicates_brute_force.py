@@ -82,6 +82,19 @@ def test_near_duplicate_groups_match_brute_force(spark):
     assert len({c for _, _, c in expected}) < len(texts) - 40
 
 
+def test_short_texts_with_frequent_shingles_match_brute_force(spark):
+    """Texts of 1 to 20 shingles that differ by words at either end, with nearly all shingles frequent."""
+    rng = random.Random(8)
+    texts = []
+    for size in range(5, 25):
+        text = words(rng, size)
+        for more in (0, 1, 2, 3):
+            texts += [" ".join(text + words(rng, more)), " ".join(words(rng, more) + text)] * 2
+    expected = components(texts)
+    found = near_duplicate_groups(documents(spark, texts), often=3).select("doc_id", "n_shingles", "component_id")
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def bytes_left(texts):
     data = [(text or "").encode() for text in texts]
     first = {}
