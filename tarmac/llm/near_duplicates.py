@@ -195,7 +195,7 @@ def sets_of(docs: DataFrame, owners: DataFrame, form: Callable[[np.ndarray], byt
     """Shingles, as `form` writes them, of one document for each node of `owners` (node, doc_id).
 
     A bitmap of fixed size over hashed ids lets a scan of all documents skip the others, so no
-    text is shuffled; the join then drops those that only share a bit.
+    text is shuffled; the join then drops those that only share a bit. Repeated rows count once.
     """
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 26)) + 1
     kinds = docs.schema["doc_id"].dataType.simpleString()
@@ -215,7 +215,7 @@ def sets_of(docs: DataFrame, owners: DataFrame, form: Callable[[np.ndarray], byt
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[i:j], pa.array([form(shingles[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())], ["doc_id", "shingles"])
 
     found = docs.select("doc_id", "text", bit.alias("bit")).mapInArrow(collect, f"doc_id {kinds}, shingles binary")
-    return found.join(owners, "doc_id").select("node", "shingles")
+    return found.dropDuplicates(["doc_id"]).join(owners, "doc_id").select("node", "shingles")
 
 
 def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -280,8 +280,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, often: int = 500)
     text is one run. Returns doc_id, n_shingles and component_id: the smallest doc_id that
     links lead to. Null and empty texts have no shingles and form components of their own.
     Sets are compared by 64-bit hashes. Shingles count as frequent from about `often` documents
-    on, which changes the work but not the result. Only doc_id (unique, not null) and text are read; an
-    empty table gives no rows.
+    on, which changes the work but not the result. Only doc_id (not null; rows that repeat
+    it must repeat the text) and text are read; an empty table gives no rows.
     """
     found, rarity = shingle_sets(docs)
     total = found.agg(F.sum("n_shingles")).first()[0] or 0
