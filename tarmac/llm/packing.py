@@ -9,6 +9,7 @@ ranked within their length class, and a piece's rank tells its sequence.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -26,6 +27,11 @@ from tarmac.llm.storage import settled
 
 #: How the byte-level vocabulary splits text before merging bytes, with possessive runs.
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+#: Stands for one token of its own, the one after the vocabulary, wherever a text holds it.
+END_OF_TEXT = "<|endoftext|>"
+#: White space as SPLIT has it, in runs so long that matching `\s+(?!\S)` could run out of stack.
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_RUN = re.compile(rf"(?<![{_WHITE}])[{_WHITE}]{{100000,}}+")
 #: Lengths are counted in steps of this many tokens; a piece wastes less than one step.
 STEP = 8
 
@@ -35,6 +41,28 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
 
 
+def _parts(text: str) -> Iterator[str]:
+    """The text cut where SPLIT cuts it anyway: before the last character of a long white run that a word follows."""
+    at = 0
+    if len(text) > 100000:
+        for run in _LONG_RUN.finditer(text):
+            if run.end() < len(text):
+                yield text[at : run.end() - 1]
+                at = run.end() - 1
+    yield text[at:]
+
+
+def token_ids(encoding: tiktoken.Encoding, text: str) -> array:
+    """Ids of the text's tokens."""
+    ids = array("I")
+    for k, between in enumerate(text.split(END_OF_TEXT)):
+        if k:
+            ids.append(encoding.n_vocab)
+        for part in _parts(between):
+            ids.extend(encoding.encode_ordinary(part))
+    return ids
+
+
 def token_pieces(docs: DataFrame, ranks_file: str, length: int, end_id: int, keep_ids: bool) -> DataFrame:
     """Tokenizes every text, ends it with `end_id` and cuts it into pieces of at most `length`.
 
@@ -48,13 +76,13 @@ def token_pieces(docs: DataFrame, ranks_file: str, length: int, end_id: int, kee
         schema.add("ids", T.BinaryType())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(ranks.value).encode_ordinary
+        encoding = _encoding(ranks.value)
         for batch in batches:
             for first in range(0, len(batch), 1000):
                 part = batch.slice(first, 1000)
                 row, start, size, check, total, held = [], array("q"), array("q"), array("q"), array("q"), []
                 for k, text in enumerate(part.column(1)):
-                    ids = array("I", encode(text.as_py() or ""))
+                    ids = token_ids(encoding, text.as_py() or "")
                     ids.append(end_id)
                     data = memoryview(ids).cast("B")
                     for at in range(0, len(ids), length):

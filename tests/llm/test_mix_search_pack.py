@@ -100,6 +100,19 @@ def test_packed_pieces_hold_every_token_once(spark):
     assert len(of_sequence) <= 1.1 * tokens / 2048 + 2
 
 
+def test_marks_and_long_white_runs_get_the_vocabulary_ids(spark):
+    """Made-up texts with the end-of-text mark inside, and with very long runs of white space."""
+    mark = "<|endoftext|>"
+    texts = [mark, f"a {mark} b", f"one  {mark}{mark}\n two", "<|endoftext|", f"x{' ' * 1_000_000}word", f"{' ' * 100_000}\n7 {mark}", "\n" * 1_000_000 + "end" + "\u3000\t" * 60_000 + "!"]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    of_doc = defaultdict(list)
+    for p in pack_documents(documents(spark, texts), vocabulary_file()).collect():
+        of_doc[p.doc_id].append(p)
+    for i, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(p.ids for p in sorted(of_doc[i], key=lambda p: p.start)), "<u4").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids + [1]
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(7)
     texts = [None, "", "a", "short", "\U0001f600" * 30] + [" ".join(words(rng, 150, string)) for string in ("abcdefgh", "ijklmnop") * 10]
