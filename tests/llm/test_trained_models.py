@@ -11,6 +11,7 @@ from made_texts import DOCUMENTS, documents
 from pyspark.sql import functions as F
 
 from tarmac.llm import language, main_text, quality, queries
+from tarmac.llm.html_blocks import blocks
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +59,12 @@ def article(page: str | None) -> str:
     return "\n\n".join(text for text in (" ".join(html.unescape(b).split()) for b in blocks) if text)
 
 
+@pytest.mark.parametrize("tag", ["<svg/>", '<svg class="a>b" />', "<svg viewBox='0 0 1 1'/>", "<button-group>", "<title-bar x='1'>", "<svg><path/>gone</svg>", "<script>gone</script>", "<TITLE\n>gone</TITLE>"])
+def test_text_after_hidden_and_similar_tags_stays(tag):
+    page = f"<p>one</p>{tag}<p>two</p><svg><path d=''/>gone</svg><button>gone</button><title>gone</title><p>three</p>"
+    assert [block.text for block in blocks(page)] == ["one", "two", "three"]
+
+
 def test_main_text_of_pages(spark, tables):
     pages = spark.read.parquet(f"{tables}/pages.parquet")
     weights = main_text.train(pages)
