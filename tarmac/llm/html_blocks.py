@@ -16,7 +16,7 @@ VOID = frozenset("area base col embed hr img input link meta param source track
 #: The rest of a tag up to its end, and an svg element that its own tag closes.
 _REST = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
 _EMPTY_SVG = rf"<svg(?=[\s/]){_REST}/>"
-_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|{_EMPTY_SVG}|<({HIDDEN})(?=[\s/>]|\Z)(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?:>.*?(?:</\1\s*>|\Z)|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|{_EMPTY_SVG}|<({HIDDEN})(?=[\s/>]|\Z)(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?:>.*?(?:</\1\s*>|\Z)|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|</?[a-zA-Z][^<>]*\Z", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -30,7 +30,8 @@ class Block(NamedTuple):
 def blocks(page: str) -> list[Block]:
     """The texts between block-level tags in page order, with character references decoded.
 
-    White space inside a block becomes one space; blocks without text are left out.
+    White space inside a block becomes one space; blocks without text are left out, and so is a
+    tag that the page's end cuts off.
     """
     found: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []

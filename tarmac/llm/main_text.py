@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ OTHER = frozenset(
 PATH_CELLS, WORD_CELLS = 64, 16
 
 
+@lru_cache(1 << 16)
 def _cell(word: str, cells: int) -> int:
     return zlib.crc32(word.encode()) % cells
 
@@ -41,9 +43,8 @@ def vector(block: Block) -> np.ndarray:
             out[_cell(word, PATH_CELLS)] = 1
             out[-5] += word in OTHER
             out[-4] += word in MAIN
-    words = block.text.split(" ")
-    for word in words[:: max(1, len(words) // 8)]:  # the network needs a taste of the words, the text stays whole
-        out[PATH_CELLS + _cell(word.lower(), WORD_CELLS)] += 0.125
+    cells = bytes([_cell(word, WORD_CELLS) for word in block.text.lower().split(" ")])
+    out[PATH_CELLS:-5] = np.bincount(np.frombuffer(cells, np.uint8), minlength=WORD_CELLS) / max(8, len(cells))
     out[-3] = block.linked
     out[-2] = min(len(block.text), 2000) ** 0.5 / 20
     out[-1] = block.text[-1] in ".!?"
@@ -75,11 +76,11 @@ def _varied(page: list[Block], random: np.random.Generator) -> tuple[np.ndarray,
 def train(pages: DataFrame, sample: int = 300, most_blocks: int = 80) -> block_labeller.Weights:
     """Fits the network to about `sample` pages, drawn by a hash of their ids.
 
-    Training pages of more than `most_blocks` blocks are not used; extraction has no such limit.
+    Longer pages are learned in runs of at most `most_blocks` blocks; extraction reads pages whole.
     """
     drawn = pages.where("html is not null").select("html", F.xxhash64("page_id").alias("draw")).orderBy("draw", "html").limit(sample).collect()
     random = np.random.default_rng(0)
-    cut = [found for row in drawn if 0 < len(found := blocks(row.html)) <= most_blocks]
+    cut = [found[at : at + most_blocks] for row in drawn for found in [blocks(row.html)] for at in range(0, len(found), most_blocks)]
     made = [_varied(page, random) for page in cut for _ in range(3)]
     if not made:
         return block_labeller.initial(PATH_CELLS + WORD_CELLS + 5)

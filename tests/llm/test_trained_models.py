@@ -11,7 +11,7 @@ from made_texts import DOCUMENTS, documents
 from pyspark.sql import functions as F
 
 from tarmac.llm import language, main_text, quality, queries
-from tarmac.llm.html_blocks import blocks
+from tarmac.llm.html_blocks import Block, blocks
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +65,20 @@ def test_text_after_hidden_and_similar_tags_stays(tag):
     assert [block.text for block in blocks(page)] == ["one", "two", "three"]
 
 
+def test_long_pages_are_learned(spark):
+    """Made-up pages of more than 80 blocks each, with menus around the article."""
+    pages = [(i, "u", "<nav>" + "<li>menu entry</li>" * 40 + "</nav><article>" + f"<p>Sentence {i} of the story goes on here.</p>" * 60 + "</article><footer>" + "<p>imprint</p>" * 9 + "</footer>") for i in range(12)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    for row in main_text.extract(table, main_text.train(table)).collect():
+        assert row.text == "\n\n".join([f"Sentence {row.page_id} of the story goes on here."] * 60)
+
+
+def test_every_word_of_a_block_counts():
+    text = ["word"] * 40
+    seen = {main_text.vector(Block(" ".join(text[:k] + ["other"] + text[k + 1 :]), ("p",), 0.0)).tobytes() for k in range(39)}
+    assert len(seen) == 1 and main_text.vector(Block(" ".join(text), ("p",), 0.0)).tobytes() not in seen
+
+
 def test_main_text_of_pages(spark, tables):
     pages = spark.read.parquet(f"{tables}/pages.parquet")
     weights = main_text.train(pages)
