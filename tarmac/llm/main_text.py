@@ -26,6 +26,8 @@ OTHER = frozenset(
     "nav menu navigation header masthead footer aside sidebar advert advertisement ad ads banner promo sponsored cookie consent notice popup modal form "
     "search login subscribe newsletter comment comments reply replies discussion disqus related recommended share social breadcrumb breadcrumbs pagination widget toolbar copyright".split()
 )
+#: Words of OTHER that hold no article, whatever the tags inside are called.
+NEVER_MAIN = frozenset("nav footer aside sidebar comment comments".split())
 #: Cells for words of the tag path, and for words of the text.
 PATH_CELLS, WORD_CELLS = 64, 16
 
@@ -52,9 +54,14 @@ def vector(block: Block) -> np.ndarray:
 
 
 def weak_label(block: Block) -> int:
-    """1 for main text, 0 for the rest, -1 where no tag or class tells."""
-    marks = [word in MAIN for word in block.path if word in MAIN or word in OTHER]
-    return -1 if not marks else int(all(marks[marks.index(True) :])) if True in marks else 0
+    """1 for main text, 0 for the rest, -1 where no tag or class tells or an outer one says otherwise."""
+    marks = [word for word in block.path if word in MAIN or word in OTHER]
+    if not marks:
+        return -1
+    first = next((k for k, word in enumerate(marks) if word in MAIN), None)
+    if first is None or not MAIN.issuperset(marks[first:]) or not NEVER_MAIN.isdisjoint(marks[:first]):
+        return 0
+    return -1 if first else 1
 
 
 def _varied(page: list[Block], random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:

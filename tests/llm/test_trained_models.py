@@ -73,6 +73,21 @@ def test_long_pages_are_learned(spark):
         assert row.text == "\n\n".join([f"Sentence {row.page_id} of the story goes on here."] * 60)
 
 
+@pytest.mark.parametrize(
+    ("page", "label"),
+    [
+        ('<div class="comments"><div class="comment-content">x</div></div>', 0),
+        ('<aside><div class="widget-content">x</div></aside>', 0),
+        ('<div class="search"><div class="content">x</div></div>', -1),
+        ('<main><div class="post-content">x</div></main>', 1),
+        ('<article><div class="share">x</div></article>', 0),
+        ("<div>x</div>", -1),
+    ],
+)
+def test_labels_heed_outer_marks(page, label):
+    assert [main_text.weak_label(block) for block in blocks(page)] == [label]
+
+
 def test_every_word_of_a_block_counts():
     text = ["word"] * 40
     seen = {main_text.vector(Block(" ".join(text[:k] + ["other"] + text[k + 1 :]), ("p",), 0.0)).tobytes() for k in range(39)}
