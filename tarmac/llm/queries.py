@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import language, line_dedup, main_text, mixing, near_duplicates, order_minhash, packing, quality, repeated_text, top_k
+from tarmac.llm import language, line_dedup, main_text, merge_encoding, mixing, near_duplicates, order_minhash, packing, quality, repeated_text, top_k, whitening
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,3 +75,18 @@ def documents_without_repeated_text(spark: SparkSession, tables_dir: str) -> Dat
     """What is left of every document without passages that earlier documents hold."""
     found = repeated_text.drop_repeated_text(_documents(spark, tables_dir))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 16 uncorrelated components of every vector, a row each, with their share of the variance."""
+    found = whitening.whiten(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), components=16, scale=64, offset=1_000_000)
+    parts = found.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part"))
+    return parts.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, vocabulary_folder: str | None = None) -> DataFrame:
+    """Number and digest of the merge-type ids of every document, and a digest of the text read out of them."""
+    model = os.path.join(vocabulary_folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = merge_encoding.encode_texts(_documents(spark, tables_dir), model)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), "agrees")
