@@ -13,7 +13,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 from operator import add
 
 import numpy as np
@@ -50,6 +50,9 @@ class MergeVocabulary:
         # Where no piece holds a space after another character, each word starts with its spaces.
         in_words = all(pair[1] != SPACE or pair[0] == SPACE for pair in self.neighbours)
         self.word = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if in_words else "(?s:.+)")
+        #: Whether all words have had the library's ids so far. They can be checked as lines of one
+        #: text if nothing merges with a line break.
+        self.sound = not any("\n" in pair for pair in self.neighbours)
         self.forget()
         # For the words merged side by side: the piece of a character, and pairs of pieces by number.
         single = {chr(byte): self.byte_ids[byte] for byte in range(128)} | {piece: i for piece, i in self.ids.items() if len(piece) == 1}
@@ -151,6 +154,13 @@ class MergeVocabulary:
         self.known.update(zip([*map(plain.__getitem__, order), *others], range(len(self.known), len(self.known) + len(words))))
         self.word_ids = np.concatenate([self.word_ids, ids, *singly])
         self.starts = np.cumsum(np.concatenate([np.diff(self.starts, prepend=0), sizes, np.fromiter(map(len, singly), np.int64)]))
+        if self.sound and words:
+            lines = "\n" + "\n".join([*map(plain.__getitem__, order), *others])
+            theirs = self.library.encode_as_numpy(lines.replace(SPACE, " "))
+            line_break, starts = self.byte_ids[10], self.starts[-len(words) - 1 : -1]
+            ours = np.insert(self.word_ids[starts[0] :], starts - starts[0], line_break)
+            # Before the first line break the library may put a space.
+            self.sound = np.array_equal(theirs[np.argmax(theirs == line_break) :], ours)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of the pieces of every text, without begin or end ids."""
@@ -158,11 +168,11 @@ class MergeVocabulary:
             self.forget()
         found = [self.word.findall(self.library.normalize(text)) for text in texts]
         words = list(chain.from_iterable(found))
-        numbers = list(map(self.known.get, words))
-        if None in numbers:
-            self.learn(list({word for word, number in zip(words, numbers) if number is None}))
-            numbers = list(map(self.known.__getitem__, words))
-        word = np.array(numbers, np.int64)
+        word = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(word < 0)
+        new = list(map(words.__getitem__, missing))
+        self.learn(list(dict.fromkeys(new)))
+        word[missing] = list(map(self.known.__getitem__, new))
         start, size = self.starts[word], self.starts[word + 1] - self.starts[word]
         ends = np.cumsum(size)
         ids = self.word_ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + size, size)]
@@ -175,8 +185,8 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
 
     `model_file` is a SentencePiece model of merge type; it is read here and sent to the tasks.
     Returns a row per row of `docs`: doc_id, ids (array of int), decoded (the text that the
-    sentencepiece library reads out of the ids) and agrees (whether the library gives the text
-    the same ids). Null text counts as empty and has no ids. Repeated rows are encoded once
+    sentencepiece library reads out of the ids) and agrees (whether the library gives the same
+    ids; it encodes each batch's new words, and whole texts once a word has differed). Null text counts as empty and has no ids. Repeated rows are encoded once
     each. Only doc_id and text are read; an empty table gives no rows.
     """
     with open(model_file, "rb") as file:
@@ -195,7 +205,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
                 part = batch.slice(first, end - first)
                 texts = [text or "" for text in part.column(1).to_pylist()]
                 ids = vocabulary.encode(texts)
-                agrees = [np.array_equal(own, library.encode_as_numpy(text)) for own, text in zip(ids, texts)]
+                agrees = [vocabulary.sound or np.array_equal(own, library.encode_as_numpy(text)) for own, text in zip(ids, texts)]
                 decoded = [library.decode(own.tolist()) for own in ids]
                 listed = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)], dtype=np.int32)), pa.array(np.concatenate(ids)))
                 yield pa.RecordBatch.from_arrays([part.column(0), listed, pa.array(decoded, pa.string()), pa.array(agrees)], schema.names)
