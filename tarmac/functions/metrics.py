@@ -9,6 +9,9 @@ Every report computes the same six metrics over its own groups:
 - cancelled_pct: 100 * cancelled rows / flights
 
 A zero denominator gives null. Nothing is rounded.
+
+The metrics follow from ten counts and sums that add up over any groups, so stored summaries
+hold those and give the metrics of whatever they are added up to.
 """
 
 from __future__ import annotations
@@ -57,3 +60,53 @@ def summary_metrics() -> list[Column]:
         on_time_pct(),
         cancelled_pct(),
     ]
+
+
+# Counts and sums of a group of flights, in stored order. Added up, they give the metrics.
+ADDITIVE_COLUMNS: tuple[str, ...] = (
+    "flights",
+    "cancelled_flights",
+    "dep_known",
+    "dep_minutes",
+    "arr_known",
+    "arr_minutes",
+    "dep_flagged",
+    "dep_late",
+    "arr_flagged",
+    "arr_on_time",
+)
+
+
+def additive_values() -> dict[str, Column]:
+    """What one normalized flight adds to each of the additive columns; never null."""
+
+    def known(name: str) -> Column:
+        return F.col(name).isNotNull().cast("bigint")
+
+    def equal(name: str, value: int) -> Column:
+        return F.coalesce(F.col(name) == value, F.lit(False)).cast("bigint")
+
+    return {
+        "flights": F.lit(1).cast("bigint"),
+        "cancelled_flights": equal("cancelled", 1),
+        "dep_known": known("dep_delay_new"),
+        "dep_minutes": F.coalesce("dep_delay_new", F.lit(0.0)),
+        "arr_known": known("arr_delay_new"),
+        "arr_minutes": F.coalesce("arr_delay_new", F.lit(0.0)),
+        "dep_flagged": known("dep_del15"),
+        "dep_late": equal("dep_del15", 1),
+        "arr_flagged": known("arr_del15"),
+        "arr_on_time": equal("arr_del15", 0),
+    }
+
+
+def metrics_of_sums() -> dict[str, Column]:
+    """The six standard metrics from the additive columns."""
+    return {
+        "flights": F.col("flights"),
+        "avg_dep_delay": F.try_divide("dep_minutes", "dep_known"),
+        "avg_arr_delay": F.try_divide("arr_minutes", "arr_known"),
+        "dep_delayed_pct": pct(F.col("dep_late"), F.col("dep_flagged")),
+        "on_time_pct": pct(F.col("arr_on_time"), F.col("arr_flagged")),
+        "cancelled_pct": pct(F.col("cancelled_flights"), F.col("flights")),
+    }

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.clock import clock_hour, fix_midnight
-from tarmac.operators.cleaning import convert_key, keep_first_per_key, key_is_complete
+from tarmac.functions.parse import flag_from_text, not_nan
+from tarmac.operators.cleaning import convert_key, keep_first_per_key
 from tarmac.schema import KEY, LANDING_ORDER, ROUTE
 
 PERCENTILES: tuple[int, ...] = (50, 90, 99)
@@ -54,10 +55,22 @@ def approx_distinct_flight_numbers(flights: DataFrame, rsd: float = 0.01) -> Dat
 
 def taxi_out_by_origin(raw: DataFrame) -> DataFrame:
     """Minutes from gate to take-off per departure airport and scheduled departure hour: flights
-    with a value, their mean and their 90th percentile (interpolated). Landed lines carry the
-    minutes, cleaned flights do not, so the first line of each flight is taken here."""
-    lines = convert_key(raw.select(*LANDING_ORDER, *KEY, "crs_dep_time", "taxi_out")).filter(key_is_complete())
-    flights = keep_first_per_key(lines, columns=["origin_airport_id", "crs_dep_time", "taxi_out"]).filter("taxi_out is not null")
-    return flights.groupBy("origin_airport_id", clock_hour(fix_midnight(F.col("crs_dep_time"))).alias("crs_dep_hour")).agg(
-        F.count(F.lit(1)).alias("flights"), F.avg("taxi_out").alias("avg_taxi_out"), F.percentile("taxi_out", F.lit(0.9)).alias("p90_taxi_out")
+    with a value, their mean, and the smallest value that at least 90% of them don't exceed.
+
+    Cancelled flights never took off and don't count. Landed lines carry the minutes, cleaned
+    flights do not, so the first line of each flight is taken here. Flights are first counted
+    per value, so a busy airport's flights never meet in one task.
+    """
+    lines = convert_key(raw.select(*LANDING_ORDER, *KEY, "crs_dep_time", "cancelled", "taxi_out"))
+    flights = keep_first_per_key(lines, columns=["origin_airport_id", "crs_dep_time", "cancelled", "taxi_out"], require_key=True)
+    hour = clock_hour(fix_midnight(F.col("crs_dep_time"))).alias("crs_dep_hour")
+    flown = flights.where(flag_from_text(F.col("cancelled").cast("string")) != 1).select("origin_airport_id", hour, not_nan(F.col("taxi_out")).alias("taxi_out"))
+    group = ["origin_airport_id", "crs_dep_hour"]
+    counts = flown.where("taxi_out is not null").groupBy(*group, "taxi_out").agg(F.count(F.lit(1)).alias("k"))
+    upto = F.sum("k").over(Window.partitionBy(*group).orderBy("taxi_out"))
+    ranked = counts.withColumns({"upto": upto, "n": F.sum("k").over(Window.partitionBy(*group))})
+    return ranked.groupBy(*group).agg(
+        F.sum("k").alias("flights"),
+        (F.sum(F.col("taxi_out") * F.col("k")) / F.sum("k")).alias("avg_taxi_out"),
+        F.min(F.when(F.col("upto") * 10 >= F.col("n") * 9, F.col("taxi_out"))).alias("p90_taxi_out"),
     )

@@ -21,6 +21,7 @@ from tarmac.operators import profiling as pf
 from tarmac.operators.cleaning import clean_rows, convert_key, convert_rest, keep_first_per_key, key_is_complete, select_flight_columns
 from tarmac.operators.normalization import normalize_rows, normalize_with_rollover
 from tarmac.operators.validation import require_valid, validation_report
+from tarmac.operators.versions import carrier_figures_as_published as figures_as_published, flight_versions
 from tarmac.plans.workspace import run_dir
 from tarmac.schema import CLEAN_SCHEMA, FLIGHT_COLUMNS, KEY, LANDING_ORDER, NORMALIZED_COLUMNS
 from tarmac.sources.landing_csv import scan_landing_csv
@@ -156,6 +157,12 @@ def quarantine_job(raw: DataFrame, output_path: str) -> None:
     pf.quarantine(raw).write.mode("overwrite").parquet(output_path)
 
 
+def version_history_job(spark: SparkSession, raw: DataFrame, output_path: str) -> DataFrame:
+    """Write every reported version of each flight to the version table and return the stored rows."""
+    flight_versions(raw).write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 # The (spark, tables_dir) forms: each run writes under a fresh folder of the checkpoint dir.
 
 def clean_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,3 +225,13 @@ def raw_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "quarantine")
     quarantine_job(ontime_rows(spark, tables_dir), out)
     return spark.read.parquet(out)
+
+
+def flight_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store and return every reported version of each flight with the time it was current."""
+    return version_history_job(spark, ontime_rows(spark, tables_dir), run_dir(spark, "versions"))
+
+
+def carrier_figures_as_published(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the version table and report each carrier's monthly figures on every past report date."""
+    return figures_as_published(flight_version_history(spark, tables_dir))

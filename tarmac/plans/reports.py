@@ -15,6 +15,7 @@ from tarmac.functions.clock import time_block
 from tarmac.functions.delay import distance_group
 from tarmac.functions.metrics import SUMMARY_COLUMNS, pct
 from tarmac.operators import analytics as an
+from tarmac.operators import connections as conn
 from tarmac.operators import distribution as dist
 from tarmac.operators import features as ft
 from tarmac.operators import model as mdl
@@ -328,6 +329,11 @@ def taxi_out_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dist.taxi_out_by_origin(ontime_rows(spark, tables_dir))
 
 
+def missed_connections(spark: SparkSession, tables_dir: str, min_change: int = 30, max_change: int = 240) -> DataFrame:
+    """How often delays break a one-stop connection of one carrier, per origin, change and destination."""
+    return conn.missed_connections(normalized_flights(spark, tables_dir), min_change, max_change)
+
+
 def late_arrival_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late-arrival probability of every 2024 flight from a model learned on 2023 flights."""
     return mdl.late_arrival_model(normalized_flights(spark, tables_dir))

@@ -47,7 +47,18 @@ def test_months_between_two_flight_dates_are_not_read(spark):
 
 
 def test_taxi_out_takes_each_flight_once(spark):
-    """Two flights at 9, one of them landed again with other minutes; one at midnight; one without minutes."""
-    changes = [{"taxi_out": 10.0}, {"taxi_out": 90.0}, {"op_carrier_fl_num": 2, "taxi_out": 20.0}, {"op_carrier_fl_num": 3, "crs_dep_time": 2400, "taxi_out": 5.0}, {"op_carrier_fl_num": 4, "taxi_out": None}]
-    found = sorted(map(tuple, taxi_out_by_origin(raw_frame(spark, changes)).collect()))
-    assert found == [(10001, 0, 1, 5.0, 5.0), (10001, 9, 2, 15.0, 19.0)]
+    """Two flights at 9, one of them landed again with other minutes; one at midnight; others without
+    minutes, cancelled, or without a scheduled hour."""
+    changes = [{"taxi_out": 10.0}, {"taxi_out": 90.0}]
+    changes += [{"op_carrier_fl_num": k, **change} for k, change in enumerate((
+        {"taxi_out": 20.0}, {"crs_dep_time": 2400, "taxi_out": 5.0}, {"taxi_out": None}, {"taxi_out": float("nan")},
+        {"taxi_out": 70.0, "cancelled": "1.00"}, {"crs_dep_time": None, "taxi_out": 3.0},
+    ))]
+    found = {row[1]: tuple(row)[2:] for row in taxi_out_by_origin(raw_frame(spark, changes)).collect()}
+    assert found == {0: (1, 5.0, 5.0), 9: (2, 15.0, 20.0), None: (1, 3.0, 3.0)}
+
+
+def test_taxi_out_percentile_is_one_of_the_values(spark):
+    changes = [{"op_carrier_fl_num": k, "taxi_out": float(k)} for k in range(1, 21)]
+    (row,) = taxi_out_by_origin(raw_frame(spark, changes)).collect()
+    assert (row.flights, row.avg_taxi_out, row.p90_taxi_out) == (20, 10.5, 18.0)
