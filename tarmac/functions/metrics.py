@@ -16,6 +16,8 @@ hold those and give the metrics of whatever they are added up to.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -100,13 +102,14 @@ def additive_values() -> dict[str, Column]:
     }
 
 
-def metrics_of_sums() -> dict[str, Column]:
-    """The six standard metrics from the additive columns."""
-    return {
-        "flights": F.col("flights"),
-        "avg_dep_delay": F.try_divide("dep_minutes", "dep_known"),
-        "avg_arr_delay": F.try_divide("arr_minutes", "arr_known"),
-        "dep_delayed_pct": pct(F.col("dep_late"), F.col("dep_flagged")),
-        "on_time_pct": pct(F.col("arr_on_time"), F.col("arr_flagged")),
-        "cancelled_pct": pct(F.col("cancelled_flights"), F.col("flights")),
-    }
+def metrics_of_sums(total: Callable[[str], Column] = F.col) -> list[Column]:
+    """The six standard metrics from the additive columns; `total` adds a column up, if that is
+    still to be done."""
+    return [
+        total("flights").alias("flights"),
+        F.try_divide(total("dep_minutes"), total("dep_known")).alias("avg_dep_delay"),
+        F.try_divide(total("arr_minutes"), total("arr_known")).alias("avg_arr_delay"),
+        pct(total("dep_late"), total("dep_flagged")).alias("dep_delayed_pct"),
+        pct(total("arr_on_time"), total("arr_flagged")).alias("on_time_pct"),
+        pct(total("cancelled_flights"), total("flights")).alias("cancelled_pct"),
+    ]

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.metrics import SUMMARY_COLUMNS, cancelled_pct, on_time_pct, pct, summary_metrics
+from tarmac.functions.metrics import SUMMARY_COLUMNS, additive_values, cancelled_pct, metrics_of_sums, on_time_pct, pct, summary_metrics
 from tarmac.schema import CAUSE_COLUMNS, LEG, ROUTE
 
 
@@ -491,7 +491,28 @@ def check_endpoints(origin: int | str | None, dest: int | str | None) -> None:
         raise ValueError("give both the origin and the destination of a route, or neither")
 
 
-def route_breakdown(rows: DataFrame) -> DataFrame:
+ROUTE_SUMMARY_KEY: tuple[str, ...] = (*ROUTE, "op_unique_carrier", "year", "month", "day_of_week", "time_bucket")
+
+
+def summarize_routes(flights: DataFrame) -> DataFrame:
+    """Counts and sums per route, carrier, month, weekday and time bucket. Added up over any of
+    these, they give the standard metrics of the rest."""
+    return flights.groupBy(*ROUTE_SUMMARY_KEY).agg(*(F.sum(value).alias(name) for name, value in additive_values().items()))
+
+
+def route_report_from_summary(summary: DataFrame, origin: int | None = None, dest: int | None = None) -> DataFrame:
+    """The route report from summarized routes (default: the busiest route)."""
+    check_endpoints(origin, dest)
+    if origin is None:
+        flown = summary.groupBy(*ROUTE).agg(F.sum("flights").alias("flights"))
+        route = F.broadcast(flown.orderBy(F.desc("flights"), *ROUTE).limit(1).select(*ROUTE))
+        rows = summary.join(route, list(ROUTE), "left_semi")
+    else:
+        rows = summary.where((F.col("origin_airport_id") == origin) & (F.col("dest_airport_id") == dest))
+    return route_breakdown(rows, metrics_of_sums(F.sum))
+
+
+def route_breakdown(rows: DataFrame, metrics: Sequence[Column] | None = None) -> DataFrame:
     """The route report's rows for flights of one route: 'all', then by carrier, time bucket
     and weekday, from one grouping-sets aggregation (a single scan of the route)."""
     dims = ["op_unique_carrier", "time_bucket", "day_of_week"]
@@ -506,7 +527,7 @@ def route_breakdown(rows: DataFrame) -> DataFrame:
     sets = [list(ROUTE), [*ROUTE, "op_unique_carrier"], [*ROUTE, "time_bucket"], [*ROUTE, "day_of_week"]]
     return (
         rows.groupingSets(sets, *ROUTE, *dims)
-        .agg(*summary_metrics(), F.grouping_id().alias("_g"))
+        .agg(*(metrics or summary_metrics()), F.grouping_id().alias("_g"))
         .select(*ROUTE, dimension.alias("dimension"), value.alias("value"), *SUMMARY_COLUMNS)
     )
 

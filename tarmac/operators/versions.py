@@ -72,5 +72,4 @@ def carrier_figures_as_published(versions: DataFrame) -> DataFrame:
     standing = summed.where("flights > 0").withColumn("report", F.explode(F.sequence("report", "until")))
     first_day = F.make_date(F.floor(F.col("report") / 12).cast("int"), F.pmod("report", F.lit(12)) + 1, F.lit(1))
     as_of = F.timestamp_seconds(F.unix_date(first_day).cast("bigint") * 86400)
-    metrics = [c.alias(name) for name, c in metrics_of_sums().items()]
-    return standing.select(as_of.alias("as_of"), *group, *metrics, "revised_flights")
+    return standing.select(as_of.alias("as_of"), *group, *metrics_of_sums(), "revised_flights")

@@ -22,6 +22,7 @@ from tarmac.operators.cleaning import clean_rows, convert_key, convert_rest, kee
 from tarmac.operators.normalization import normalize_rows, normalize_with_rollover
 from tarmac.operators.validation import require_valid, validation_report
 from tarmac.operators.versions import carrier_figures_as_published as figures_as_published, flight_versions
+from tarmac.plans.monthly import merge_new_rows, read_by_month, read_route_summary, refresh_route_summary
 from tarmac.plans.workspace import run_dir
 from tarmac.schema import CLEAN_SCHEMA, FLIGHT_COLUMNS, KEY, LANDING_ORDER, NORMALIZED_COLUMNS
 from tarmac.sources.landing_csv import scan_landing_csv
@@ -72,11 +73,10 @@ def clean_landed_csv(spark: SparkSession, csv_path: str, output_path: str, multi
 
 
 def _write(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Overwrite `path`; with `partition_by`, rows are first shuffled on the partition columns
-    plus the flight key, so each task writes a few large files per partition rather than
-    every task writing a small file into every partition."""
+    """Overwrite `path`; with `partition_by`, rows are first dealt by ranges of the partition columns
+    and the flight key, so a task writes into one partition or a few neighbouring ones."""
     if partition_by:
-        df = df.repartition(*partition_by, *KEY).write.mode("overwrite").partitionBy(*partition_by)
+        df = df.repartitionByRange(*partition_by, *KEY).write.mode("overwrite").partitionBy(*partition_by)
     else:
         df = df.write.mode("overwrite")
     df.parquet(path)
@@ -126,32 +126,6 @@ def in_flight_months(rows: DataFrame) -> Column:
     return inside
 
 
-def merge_new_rows(spark: SparkSession, stored_path: str, new_raw: DataFrame) -> int:
-    """Append to the stored cleaned table the cleaned new rows whose key it lacks.
-
-    Among new rows the first by landing order wins; a stored key is never replaced, so
-    merging the same rows again appends nothing. Only stored keys of the new rows' flight
-    months are read (a pushed-down filter), so the cost of a merge follows the new
-    rows, not the size of the stored table. The append commits as one job: a failure leaves
-    the stored table as it was. Returns the number of rows appended.
-    """
-    fresh = clean_rows(new_raw).persist(StorageLevel.MEMORY_AND_DISK)
-    additions = None
-    try:
-        stored_keys = spark.read.schema(CLEAN_SCHEMA).parquet(stored_path).filter(in_flight_months(fresh)).select(*KEY)
-        additions = fresh.join(stored_keys, list(KEY), "left_anti").select(*FLIGHT_COLUMNS)
-        additions = additions.persist(StorageLevel.MEMORY_AND_DISK)
-        require_valid(additions)
-        count = additions.count()
-        if count:
-            additions.write.mode("append").parquet(stored_path)
-        return count
-    finally:
-        if additions is not None:
-            additions.unpersist()
-        fresh.unpersist()
-
-
 def quarantine_job(raw: DataFrame, output_path: str) -> None:
     """Write every dropped raw line with its reason to the quarantine table."""
     pf.quarantine(raw).write.mode("overwrite").parquet(output_path)
@@ -212,12 +186,27 @@ DEFAULT_CUTOFF = datetime(2024, 7, 1, tzinfo=timezone.utc)
 
 
 def merge_landed_files(spark: SparkSession, tables_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Build the cleaned table from files landed before `cutoff`, then merge the later files."""
-    raw = ontime_rows(spark, tables_dir)
+    """Build the cleaned table, stored by month, from files landed before `cutoff`, then merge the
+    later files."""
     stored = run_dir(spark, "merged")
-    clean_flights_job(raw.filter(F.col("landed_at") < F.lit(cutoff)), stored)
-    merge_new_rows(spark, stored, raw.filter(F.col("landed_at") >= F.lit(cutoff)))
-    return spark.read.schema(CLEAN_SCHEMA).parquet(stored)
+    for landed in _before_and_after(ontime_rows(spark, tables_dir), cutoff):
+        merge_new_rows(spark, stored, landed)
+    return read_by_month(spark, stored).select(*FLIGHT_COLUMNS)
+
+
+def route_search_table(spark: SparkSession, tables_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """The summary behind a route search: counts and sums per route, carrier, month, weekday and
+    time bucket. Built with the normalized table from files landed before `cutoff`, then brought
+    up to date with the later files, month by month."""
+    base = run_dir(spark, "route_search")
+    for landed in _before_and_after(ontime_rows(spark, tables_dir), cutoff):
+        merge_new_rows(spark, f"{base}/normalized", landed, normalized=True)
+        refresh_route_summary(spark, f"{base}/normalized", f"{base}/summary")
+    return read_route_summary(spark, f"{base}/summary")
+
+
+def _before_and_after(raw: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    return raw.filter(F.col("landed_at") < F.lit(cutoff)), raw.filter(F.col("landed_at") >= F.lit(cutoff))
 
 
 def raw_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

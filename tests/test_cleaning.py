@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tarmac.operators.cleaning import clean_rows, select_flight_columns
 from tarmac.operators.normalization import normalize_rows, normalize_with_rollover
 from tarmac.operators.validation import ValidationError, collect_violations, validation_report
-from tarmac.plans.jobs import clean_flights_job, merge_new_rows, strict_clean_rows
+from tarmac.plans.jobs import clean_flights_job, strict_clean_rows
+from tarmac.plans.monthly import merge_new_rows
 from tarmac.schema import CLEAN_SCHEMA, FLIGHT_COLUMNS, NORMALIZED_COLUMNS
 
 from rows import raw_frame
@@ -145,7 +146,7 @@ def test_merge_is_idempotent(spark, scratch):
     first = raw_frame(spark, [{"op_carrier_fl_num": 1}, {"op_carrier_fl_num": 2}])
     later = raw_frame(spark, [{"op_carrier_fl_num": 2, "dep_delay_new": 99.0}, {"op_carrier_fl_num": 3}])
     target = os.path.join(scratch, "cleaned")
-    clean_flights_job(first, target)
+    assert merge_new_rows(spark, target, first) == 2
     assert merge_new_rows(spark, target, later) == 1
     assert merge_new_rows(spark, target, later) == 0
     stored = {r["op_carrier_fl_num"]: r["dep_delay_new"] for r in spark.read.parquet(target).collect()}
