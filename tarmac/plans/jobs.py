@@ -67,8 +67,12 @@ def clean_flights_job(raw: DataFrame, output_path: str, strict: bool = False) ->
 
 def clean_landed_csv(spark: SparkSession, csv_path: str, output_path: str, multi_line: bool = False) -> dict[str, int]:
     """From a folder of landed CSV files to the validated cleaned table at `output_path`.
-    A file's modification time counts as its landing time."""
-    raw = scan_landing_csv(spark, csv_path, multi_line=multi_line, with_landing_time=True)
+
+    Files may order their columns differently and have others besides. A file's modification time
+    counts as its landing time. If a file lacks a flight column or a check fails, an error is
+    raised and the stored table stays as it was.
+    """
+    raw = scan_landing_csv(spark, csv_path, multi_line=multi_line, with_landing_time=True, required=FLIGHT_COLUMNS)
     return clean_flights_job(raw, output_path)
 
 
