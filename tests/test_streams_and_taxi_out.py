@@ -13,7 +13,7 @@ from tarmac.operators.distribution import taxi_out_by_origin
 from tarmac.operators.normalization import normalize_rows
 from tarmac.plans.jobs import in_flight_months
 from tarmac.streaming.ingest import read_quarantine, streaming_quarantine
-from tarmac.streaming.live import normalized_stream, route_daily_metrics, run_to_final_days
+from tarmac.streaming.live import latest_versions, normalized_stream, route_daily_metrics, run_live
 
 
 def test_a_file_stored_twice_in_one_batch_adds_nothing(spark, scratch):
@@ -31,9 +31,13 @@ def test_days_are_final_once_the_watermark_has_passed_them(spark, scratch):
         flights = normalize_rows(clean_rows(raw_frame(spark, [{"fl_date": f"1/{day}/2024 12:00:00 AM"}])))
         flights.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
     daily = route_daily_metrics(normalized_stream(spark, f"{scratch}/landing", files_per_batch=1), lateness_days=4)
-    run_to_final_days(daily, f"{scratch}/final", f"{scratch}/checkpoint").awaitTermination()
-    found = spark.read.parquet(f"{scratch}/final").select("flight_day", "flights").collect()
-    assert sorted(map(tuple, found)) == [(date(2024, 1, 1), 1), (date(2024, 1, 2), 2), (date(2024, 1, 3), 1)]
+    key = ["origin_airport_id", "dest_airport_id", "flight_day"]
+    run_live(daily, f"{scratch}/live", f"{scratch}/checkpoint", key, lateness_days=4).awaitTermination()
+    days = [(date(2024, 1, 1), 1), (date(2024, 1, 2), 2), (date(2024, 1, 3), 1)]
+    found = spark.read.parquet(f"{scratch}/live/final").select("flight_day", "flights").collect()
+    assert sorted(map(tuple, found)) == days
+    current = latest_versions(spark, f"{scratch}/live/changelog", key, ["flight_day", "flights"]).collect()
+    assert sorted(map(tuple, current)) == [*days, (date(2024, 1, 10), 1), (date(2024, 1, 11), 1)]
 
 
 def test_months_between_two_flight_dates_are_not_read(spark):
