@@ -20,11 +20,12 @@ from tarmac.operators import features as ft
 from tarmac.operators import profiling as pf
 from tarmac.operators.cleaning import clean_rows, convert_key, convert_rest, keep_first_per_key, key_is_complete, select_flight_columns
 from tarmac.operators.normalization import normalize_rows, normalize_with_rollover
+from tarmac.operators.trailing import MONTHLY_TYPES, monthly_delay_sketches, trailing_route_delays
 from tarmac.operators.validation import require_valid, validation_report
 from tarmac.operators.versions import carrier_figures_as_published as figures_as_published, flight_versions
-from tarmac.plans.monthly import merge_new_rows, read_by_month, read_route_summary, refresh_route_summary
+from tarmac.plans.monthly import merge_new_rows, read_by_month, read_route_summary, refresh_route_summary, write_by_month
 from tarmac.plans.workspace import run_dir
-from tarmac.schema import CLEAN_SCHEMA, FLIGHT_COLUMNS, KEY, LANDING_ORDER, NORMALIZED_COLUMNS
+from tarmac.schema import CLEAN_SCHEMA, FLIGHT_COLUMNS, KEY, LANDING_ORDER, NORMALIZED_COLUMNS, ROUTE
 from tarmac.sources.landing_csv import scan_landing_csv
 from tarmac.sources.lookups import checked_airports, code_lookups
 from tarmac.sources.tables import airports, code_tables, ontime_rows
@@ -228,3 +229,12 @@ def flight_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def carrier_figures_as_published(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the version table and report each carrier's monthly figures on every past report date."""
     return figures_as_published(flight_version_history(spark, tables_dir))
+
+
+def trailing_year_route_delays(spark: SparkSession, tables_dir: str, months: int = 12) -> DataFrame:
+    """Store one summary per route and month, and report typical and worst arrival delays over each
+    month and the `months` - 1 before it from the stored summaries."""
+    stored = run_dir(spark, "route_delays")
+    flights = normalize_rows(clean_rows(ontime_rows(spark, tables_dir)))
+    write_by_month(monthly_delay_sketches(flights), stored, "overwrite", ROUTE)
+    return trailing_route_delays(read_by_month(spark, stored, MONTHLY_TYPES), months)

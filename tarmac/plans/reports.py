@@ -17,8 +17,11 @@ from tarmac.functions.metrics import SUMMARY_COLUMNS, pct
 from tarmac.operators import analytics as an
 from tarmac.operators import connections as conn
 from tarmac.operators import distribution as dist
+from tarmac.operators import factors
 from tarmac.operators import features as ft
+from tarmac.operators import itineraries, level_shifts
 from tarmac.operators import model as mdl
+from tarmac.operators import services
 from tarmac.plans.stages import normalized_flights, normalized_flights_where
 from tarmac.schema import ROUTE
 from tarmac.sources.lookups import checked_airports, checked_lookup, code_lookups, lookup_from_code_tables
@@ -334,6 +337,30 @@ def missed_connections(spark: SparkSession, tables_dir: str, min_change: int = 3
     return conn.missed_connections(normalized_flights(spark, tables_dir), min_change, max_change)
 
 
+def latest_safe_departures(spark: SparkSession, tables_dir: str, min_flights: int = 30, min_pct: float = 90.0) -> DataFrame:
+    """The latest dependable flight of each route for travellers who must arrive by a given hour."""
+    return services.latest_safe_departures(normalized_flights(spark, tables_dir), min_flights, min_pct)
+
+
+def late_arrival_factors(spark: SparkSession, tables_dir: str, penalty: float = 20.0) -> DataFrame:
+    """What carrier, airports, hour, weekday and month each add to late arrivals."""
+    return factors.late_arrival_factors(normalized_flights(spark, tables_dir), penalty)
+
+
+def route_level_shifts(spark: SparkSession, tables_dir: str, penalty: float = 2.0) -> DataFrame:
+    """Each route's history divided into periods of steady punctuality."""
+    return level_shifts.route_level_shifts(normalized_flights(spark, tables_dir), penalty)
+
+
+def most_reliable_itineraries(spark: SparkSession, tables_dir: str, origin: int | None = None) -> DataFrame:
+    """The most reliable way from one airport (default: the busiest) to every other."""
+    flights = normalized_flights(spark, tables_dir)
+    if origin is None:
+        busiest = an.busiest(flights, ("origin_airport_id",)).first()
+        origin = busiest[0] if busiest else -1
+    return itineraries.most_reliable_itineraries(itineraries.route_chances(flights), origin)
+
+
 def late_arrival_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late-arrival probability of every 2024 flight from a model learned on 2023 flights."""
     return mdl.late_arrival_model(normalized_flights(spark, tables_dir))

@@ -7,6 +7,7 @@ stage keeps the flight columns in the same order so stored tables line up.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -26,6 +27,7 @@ _TYPES: dict[str, DataType] = {
     "bigint": LongType(),
     "double": DoubleType(),
     "boolean": BooleanType(),
+    "binary": BinaryType(),
     "date": DateType(),
     "timestamp": TimestampType(),
     "timestamp_ntz": TimestampNTZType(),
