@@ -13,10 +13,18 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 #: Elements that have no end tag.
 VOID = frozenset("area base col embed hr img input link meta param source track wbr br".split())
 
-#: The rest of a tag up to its end, and an svg element that its own tag closes.
-_REST = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
-_EMPTY_SVG = rf"<svg(?=[\s/]){_REST}/>"
-_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|{_EMPTY_SVG}|<({HIDDEN})(?=[\s/>]|\Z)(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?:>.*?(?:</\1\s*>|\Z)|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|</?[a-zA-Z][^<>]*\Z", re.S | re.I)
+#: The rest of a tag up to its end. Quotes only count where a value starts, and a tag that
+#: another one interrupts is text, so stray quotes and signs cost no text and no time.
+_REST = r"(?:[^<>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+"
+_MARKUP = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    rf"|<svg(?=[\s/]){_REST}(?<=/)>"  # an svg element that its own tag closes
+    rf"|<({HIDDEN})(?=[\s/>]|\Z){_REST}(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    r"|<[!?][^>]*>?"
+    rf"|<(/?)([a-zA-Z][\w:-]*+)({_REST})>"
+    r"|</?[a-zA-Z][^<>]*\Z",
+    re.S | re.I,
+)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
 

@@ -9,7 +9,7 @@ learns to use neighbours and text as well and copes with layouts that the sample
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,25 +28,29 @@ OTHER = frozenset(
 )
 #: Words of OTHER that hold no article, whatever the tags inside are called.
 NEVER_MAIN = frozenset("nav footer aside sidebar comment comments".split())
+#: What can hold a paragraph of an article.
+LEAVES = (("p",), ("div",), ("ul", "li"), ("ol", "li"), ("table", "tr", "td"), ("td", "p"), ("blockquote", "p"), ("section", "div", "p"))
 #: Cells for words of the tag path, and for words of the text.
 PATH_CELLS, WORD_CELLS = 64, 16
 
 
-@lru_cache(1 << 16)
 def _cell(word: str, cells: int) -> int:
     return zlib.crc32(word.encode()) % cells
 
 
-def vector(block: Block) -> np.ndarray:
+def remembered_cells() -> Callable[[str, int], int]:
+    """`_cell` with a memory, which each task makes for itself: it cannot be sent to one."""
+    return lru_cache(1 << 16)(_cell)
+
+
+def vector(block: Block, cell: Callable[[str, int], int] = _cell) -> np.ndarray:
     """What the network sees of a block."""
-    out = np.zeros(PATH_CELLS + WORD_CELLS + 5, np.float32)
+    out = np.zeros(PATH_CELLS + WORD_CELLS + 3, np.float32)
     for word in block.path:
         if word not in ("html", "body"):
-            out[_cell(word, PATH_CELLS)] = 1
-            out[-5] += word in OTHER
-            out[-4] += word in MAIN
-    cells = bytes([_cell(word, WORD_CELLS) for word in block.text.lower().split(" ")])
-    out[PATH_CELLS:-5] = np.bincount(np.frombuffer(cells, np.uint8), minlength=WORD_CELLS) / max(8, len(cells))
+            out[cell(word, PATH_CELLS)] = 1
+    cells = bytes([cell(word, WORD_CELLS) for word in block.text.lower().split(" ")])
+    out[PATH_CELLS:-3] = np.bincount(np.frombuffer(cells, np.uint8), minlength=WORD_CELLS) / max(8, len(cells))
     out[-3] = block.linked
     out[-2] = min(len(block.text), 2000) ** 0.5 / 20
     out[-1] = block.text[-1] in ".!?"
@@ -65,18 +69,38 @@ def weak_label(block: Block) -> int:
 
 
 def _varied(page: list[Block], random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors and labels of a page with some marks hidden and some boilerplate put in."""
+    """Vectors and labels of a page in another layout and with some boilerplate put in.
+
+    Some or all telling names give way to plain ones, paragraphs of the article become list items,
+    cells or the like, and the article's class can hold a word that elsewhere means boilerplate.
+    """
     labels = [weak_label(block) for block in page]
-    if random.random() < 0.3:
-        page = [block._replace(path=tuple("div" if word in MAIN else word for word in block.path)) for block in page]
     others = sorted(OTHER)
+    nameless = random.random() < 0.4
+    hidden = MAIN | OTHER if nameless else MAIN if random.random() < 0.3 else frozenset()
+    here = sorted({word for block in page for word in block.path if word in OTHER}) if random.random() < 0.7 else others
+    stray = (here[int(random.integers(len(here)))],) if here and random.random() < 0.3 else ()
+    telling = sorted(MAIN)
+    named = tuple(telling[int(k)] for k in random.integers(len(telling), size=int(random.integers(1, 4))))
+    named = ("article",) if random.random() < 0.4 else ("div", *named)
+    leaf, share = LEAVES[int(random.integers(len(LEAVES)))], random.random()
+    for k, block in enumerate(page):
+        if labels[k] == 1:
+            inner = leaf if random.random() < share and block.path[-1] == "p" else block.path[-1:]
+            around = tuple(w for word in block.path[:-1] for w in (named if word == "article" else (word,)))
+            page = [*page[:k], block._replace(path=(*around, *stray, *inner)), *page[k + 1 :]]
     for _ in range(int(random.integers(0, 4))):
         at = int(random.integers(0, len(page) + 1))
-        inside = page[at].path if at < len(page) and labels[at] == 1 else ("html", "body")
+        inside = page[at].path if at < len(page) and labels[at] == 1 and not nameless else ("html", "body")
         path = (*inside, *(["div"] if random.random() < 0.7 else []), others[int(random.integers(len(others)))], *(["p"] if random.random() < 0.5 else []))
         n = int(random.integers(1, 5))
-        put = [Block(page[int(random.integers(len(page)))].text, path, float(random.random() < 0.3)) for _ in range(n)]
+        texts = [page[int(random.integers(len(page)))].text for _ in range(n)]
+        if nameless or random.random() < 0.5:  # a few words, as in menus and imprints
+            at = at if not nameless else int(random.integers(0, 2)) * len(page)
+            texts = [" ".join(text.split(" ")[: int(random.integers(1, 7))]).rstrip(".!?,") or "-" for text in texts]
+        put = [Block(text, path, float(random.random() < 0.3)) for text in texts]
         page, labels = page[:at] + put + page[at:], labels[:at] + [0] * n + labels[at:]
+    page = [block._replace(path=tuple("div" if word in hidden else word for word in block.path)) for block in page]
     return np.stack([vector(block) for block in page]), np.array(labels, np.float32)
 
 
@@ -88,9 +112,9 @@ def train(pages: DataFrame, sample: int = 300, most_blocks: int = 80) -> block_l
     drawn = pages.where("html is not null").select("html", F.xxhash64("page_id").alias("draw")).orderBy("draw", "html").limit(sample).collect()
     random = np.random.default_rng(0)
     cut = [found[at : at + most_blocks] for row in drawn for found in [blocks(row.html)] for at in range(0, len(found), most_blocks)]
-    made = [_varied(page, random) for page in cut for _ in range(3)]
+    made = [_varied(page, random) for page in cut for _ in range(5)]
     if not made:
-        return block_labeller.initial(PATH_CELLS + WORD_CELLS + 5)
+        return block_labeller.initial(PATH_CELLS + WORD_CELLS + 3)
     return block_labeller.train([x for x, _ in made], [y for _, y in made])
 
 
@@ -105,6 +129,7 @@ def extract(pages: DataFrame, weights: block_labeller.Weights) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = block_labeller.Weights(*shared.value)
+        cell = remembered_cells()
         for batch in batches:
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
@@ -113,7 +138,7 @@ def extract(pages: DataFrame, weights: block_labeller.Weights) -> DataFrame:
                 order = sorted((k for k in range(len(found)) if found[k]), key=lambda k: len(found[k]))
                 for at in range(0, len(order), 64):  # pages of like length run together
                     group = order[at : at + 64]
-                    x, mask = block_labeller.padded([np.stack([vector(b) for b in found[k]]) for k in group])
+                    x, mask = block_labeller.padded([np.stack([vector(b, cell) for b in found[k]]) for k in group])
                     main = block_labeller.predict(weights, x, mask) > 0.5
                     for column, k in enumerate(group):
                         texts[k] = "\n\n".join(b.text for b, is_main in zip(found[k], main[:, column], strict=False) if is_main)

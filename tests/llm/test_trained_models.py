@@ -5,9 +5,13 @@ from __future__ import annotations
 import html
 import os
 import re
+import subprocess
+import sys
+import time
 
 import pytest
 from made_texts import DOCUMENTS, documents
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tarmac.llm import language, main_text, quality, queries
@@ -102,3 +106,60 @@ def test_main_text_of_pages(spark, tables):
     assert sum(r.text == article(r.html) for r in rows) > 0.98 * len(rows)
     odd = spark.createDataFrame([(1, None, None), (2, "u", ""), (3, "u", "<p"), (None, "u", "<div>" * 5000)], "page_id long, url string, html string")
     assert sorted((r.page_id or 0, r.text) for r in main_text.extract(odd, weights).collect()) == [(0, ""), (1, ""), (2, ""), (3, "")]
+
+
+ARTICLE = [
+    "The council approved the new bridge on Tuesday after two years of debate.",
+    "Work is expected to begin in spring, and the road will stay open for most of that time.",
+    "Residents had asked for a wider path for bicycles, which the plan now includes.",
+    "The mayor said that the costs would be shared by both towns, as the parties had agreed before the vote.",
+]
+MENU = '<a href="/">Home</a>', '<a href="/news">News</a>', '<a href="/sport">Sport</a>'
+
+
+def in_tags(texts, tag):
+    return "".join(f"<{tag}>{text}</{tag}>" for text in texts)
+
+
+#: Made-up pages in layouts that no page of the tables has.
+LAYOUTS = [
+    f"<div>{in_tags(MENU, 'div')}</div><div>{in_tags(ARTICLE, 'div')}</div><div>Copyright Example Media</div>",
+    f"<table><tr>{in_tags(MENU, 'td')}</tr><tr><td>{in_tags(ARTICLE, 'p')}</td></tr><tr><td>Copyright Example Media</td></tr></table>",
+    f"<nav>{''.join(MENU)}</nav><article><ul>{in_tags(ARTICLE, 'li')}</ul></article><footer><p>Copyright Example Media</p></footer>",
+    f"<nav>{''.join(MENU)}</nav><main><div class='story-ad-free content'>{in_tags(ARTICLE, 'p')}</div></main><footer><p>Copyright Example Media</p></footer>",
+]
+
+
+def test_main_text_in_unseen_layouts(spark, tables):
+    pages = spark.createDataFrame([(k, "u", f"<html><body>{page}</body></html>") for k, page in enumerate(LAYOUTS)], "page_id long, url string, html string")
+    weights = main_text.train(spark.read.parquet(f"{tables}/pages.parquet"))
+    found = [text for row in main_text.extract(pages, weights).collect() for text in row.text.split("\n\n")]
+    assert set(found) <= set(ARTICLE) and len(found) >= 0.8 * len(LAYOUTS) * len(ARTICLE)
+
+
+@pytest.mark.parametrize(
+    ("page", "texts"),
+    [
+        ("<p title=don't>two</p><p>it's three</p>", ["two", "it's three"]),
+        ("<p a=\"x>y\" b='>'>in</p>", ["in"]),
+        ("a < b <p>one</p> if x <y and z", ["a < b", "one", "if x"]),
+        ("<svg a='/'/>one", ["one"]),
+    ],
+)
+def test_stray_quotes_and_signs_cost_no_text(page, texts):
+    assert [block.text for block in blocks(page)] == texts
+
+
+@pytest.mark.parametrize("part", ["if x <y and ", "<a b='", "<svg ", "<script", "= ", "<p a "])
+def test_long_pages_without_tag_ends_take_seconds(part):
+    started = time.monotonic()
+    blocks(part * (1_000_000 // len(part)))
+    assert time.monotonic() - started < 10
+
+
+def test_workers_need_no_copy_of_the_package(tmp_path):
+    sent = cloudpickle.dumps((blocks, main_text.vector, main_text.remembered_cells))
+    code = "import pickle, sys; blocks, vector, cells = pickle.load(sys.stdin.buffer); print(len(vector(blocks('<p>one')[0], cells())))"
+    bare = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], input=sent, cwd=tmp_path, env=bare, capture_output=True, check=True)
+    assert int(done.stdout) == main_text.PATH_CELLS + main_text.WORD_CELLS + 3
