@@ -7,10 +7,12 @@ shingles are dealt to a few classes, the prefix is extended by one shingle per c
 set is indexed under pairs of shingles of one class, at least one of which alike sets share.
 Sets too small to be sure of such a pair are indexed under their frequent shingles as well.
 
-Sets that meet are first compared to one of them. What that links is one component, and only
-sets that meet but lie in different components are compared pair by pair, so large groups
-of near copies cost little and no link between components is missed. A bitmap of each set
-gives a bound on what two sets can share, and only pairs within it have their sets compared.
+Sets that meet are first compared to one of them, and what that links is one component. Then
+each set is compared to the most promising one that it meets in another component, which
+joins nearly all that belongs together. Only sets that meet and still lie in different
+components are compared pair by pair, so large groups of near copies cost little and no link
+between components is missed. A bitmap of each set gives a bound on what two sets can share,
+and only pairs within it have their sets compared.
 """
 
 from __future__ import annotations
@@ -184,11 +186,11 @@ def parity(shingles: np.ndarray) -> bytes:
     return np.packbits(np.bincount((mixed(shingles, 13) % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1).tobytes()
 
 
-def within_bound(size: np.ndarray, other: np.ndarray, apart: np.ndarray, percent: int) -> np.ndarray:
-    """Whether sets of two sizes that differ in `apart` bits at least can be alike."""
+def most_alike(size: np.ndarray, other: np.ndarray, apart: np.ndarray) -> np.ndarray:
+    """The percentage up to which sets of two sizes that differ in `apart` bits at least can be alike."""
     total = size.astype(np.int64) + other
     most = (total - apart) // 2  # shingles in common
-    return most * 100 >= percent * (total - most)
+    return most * 100 / (total - most)
 
 
 def sets_of(docs: DataFrame, owners: DataFrame, form: Callable[[np.ndarray], bytes]) -> DataFrame:
@@ -241,16 +243,17 @@ def possible(pairs: DataFrame, percent: int) -> DataFrame:
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(batch), -1) for c in ("a_bits", "b_bits"))
-            kept = within_bound(batch.column("a_size").to_numpy(), batch.column("b_size").to_numpy(), np.bitwise_count(left ^ right).sum(1, dtype=np.int64), percent)
+            kept = most_alike(batch.column("a_size").to_numpy(), batch.column("b_size").to_numpy(), np.bitwise_count(left ^ right).sum(1, dtype=np.int64)) >= percent
             yield batch.select(["a", "b"]).filter(pa.array(kept))
 
     return pairs.select("a", "b", "a_size", "b_size", "a_bits", "b_bits").mapInArrow(bound, "a long, b long")
 
 
-def across(rows: DataFrame, percent: int) -> DataFrame:
+def across(rows: DataFrame, percent: int, best: bool) -> DataFrame:
     """Pairs of sets under one key that lie in different components and that the bound leaves.
 
-    `rows` has key, node, size, component and bits.
+    With `best`, each set forms only the pair that can be most alike. `rows` has key, node, size,
+    component and bits.
     """
     parts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -261,12 +264,23 @@ def across(rows: DataFrame, percent: int) -> DataFrame:
         key, node, size, component, bits = key[order], node[order], size[order].astype(np.int64), component[order], bits[order]
         ends = np.searchsorted(key, key, "right")
         found = []
+        closest, partner = np.zeros(len(key)), np.arange(len(key))
         for k in range(len(key)):
             others = slice(k + 1, ends[k])
             near = np.flatnonzero((component[others] != component[k]) & (size[k] * 100 >= size[others] * percent)) + k + 1
             if len(near):
-                near = near[within_bound(size[k], size[near], np.bitwise_count(bits[near] ^ bits[k]).sum(1, dtype=np.int64), percent)]
-                found.append(np.stack([np.minimum(node[k], node[near]), np.maximum(node[k], node[near])]))
+                like = most_alike(size[k], size[near], np.bitwise_count(bits[near] ^ bits[k]).sum(1, dtype=np.int64))
+                near, like = near[like >= percent], like[like >= percent]
+                if not best:
+                    found.append(np.stack([np.minimum(node[k], node[near]), np.maximum(node[k], node[near])]))
+                elif len(near):
+                    closer = like > closest[near]
+                    closest[near[closer]], partner[near[closer]] = like[closer], k
+                    if like.max() > closest[k]:
+                        closest[k], partner[k] = like.max(), near[like.argmax()]
+        if best:
+            ends = np.stack([node, node[partner]])[:, closest > 0]
+            found.append(np.stack([ends.min(0), ends.max(0)]))
         pairs = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *found], 1), axis=1)
         return pa.table({"a": pairs[0], "b": pairs[1]})
 
@@ -302,11 +316,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, often: int = 500)
         to_hub = to_hub.join(bits.select(F.col("node").alias(side), F.col("bits").alias(f"{side}_bits")), side)
     links = linked(possible(to_hub, percent))
 
-    placed = settled(met.join(connected_components(links), "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("component")))
-    members = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("all"))
-    open_keys = members.where("low < high").groupBy("n", "all").agg(F.min("key").alias("key"))  # keys with the same sets give the same pairs
-    rest = across(placed.join(open_keys.select("key"), "key", "left_semi").join(bits, "node"), percent)
-    groups = connected_components(links.unionByName(linked(rest)))
+    for best in (True, False):
+        groups = settled(connected_components(links))
+        placed = settled(met.join(groups, "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("component")))
+        members = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("all"))
+        open_keys = members.where("low < high").groupBy("n", "all").agg(F.min("key").alias("key"))  # keys with the same sets give the same pairs
+        rest = across(placed.join(open_keys.select("key"), "key", "left_semi").join(bits, "node"), percent, best)
+        links = links.unionByName(linked(rest))
+    groups = connected_components(links)
 
     own = found.join(groups, "node", "left").withColumn("group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
     first = own.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))

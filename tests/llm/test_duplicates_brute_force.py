@@ -7,8 +7,10 @@ import re
 import string
 from collections import defaultdict
 
+import pytest
 from made_texts import documents, words
 
+from tarmac.llm.components import connected_components
 from tarmac.llm.line_dedup import drop_common_lines
 from tarmac.llm.near_duplicates import near_duplicate_groups
 from tarmac.llm.repeated_text import drop_repeated_text
@@ -119,3 +121,16 @@ def test_repeated_text_matches_brute_force(spark):
     found = drop_repeated_text(documents(spark, texts)).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept").collect()
     assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == list(bytes_left(texts))
     assert sum(r.n_removed > 0 for r in found) > 20
+
+
+@pytest.mark.parametrize("small", [0, 1 << 20])
+def test_components_of_small_and_large_graphs(spark, small):
+    """A long chain in random order, a ring, and links of a node to itself."""
+    rng = random.Random(6)
+    names = rng.sample(range(10**6), 400)
+    links = [*zip(names[:300], names[1:300]), *zip(names[300:], [*names[301:], names[300]]), (5, 5)]
+    rng.shuffle(links)
+    table = spark.createDataFrame([pair if rng.random() < 0.5 else pair[::-1] for pair in links], "a long, b long").repartition(3)
+    want = {n: min(names[:300]) for n in names[:300]} | {n: min(names[300:]) for n in names[300:]}
+    assert {r.node: r.component for r in connected_components(table, small).collect()} == want
+    assert connected_components(table.where("false"), small).count() == 0
