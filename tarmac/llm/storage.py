@@ -1,21 +1,5 @@
 """Cutting lineage with reliable checkpoints in the session's shared folder."""
 
-from __future__ import annotations
+from tarmac.plans.workspace import settled
 
-from pyspark.sql import DataFrame
-
-from tarmac.plans.workspace import work_dir
-
-
-def settled(frame: DataFrame) -> DataFrame:
-    """The rows of `frame`, computed once and kept in the shared checkpoint folder.
-
-    Later steps read the stored rows, so a lost executor costs no recomputation of what came
-    before. Spark removes the files when the result is no longer referenced, if
-    `spark.cleaner.referenceTracking.cleanCheckpoints` is set.
-    """
-    spark = frame.sparkSession
-    folder = work_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return frame.checkpoint()
+__all__ = ["settled"]
