@@ -62,3 +62,10 @@ def test_positions_in_a_list_found_in_rounds(spark):
     links = spark.createDataFrame(list(zip(order, [*order[1:], None])), "item long, next long").repartition(4)
     assert {r.item: r.position for r in positions(links, short=100).collect()} == {item: k for k, item in enumerate(order)}
     assert positions(links.where("false")).count() == 0
+
+
+def test_positions_of_many_rounds_stay_in_one_set_of_partitions(spark):
+    links = spark.range(3000).selectExpr("id as item", "if(id < 2999, id + 1, null) as next")
+    found = positions(links, short=200)
+    assert found.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert found.where("item = position").count() == 3000
