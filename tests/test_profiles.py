@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.operators.profiling import count_exact_duplicates
 from tarmac.plans import jobs, quality, reports
 from tarmac.plans.stages import cleaned_flights, normalized_flights
 from tarmac.schema import FLIGHT_COLUMNS, KEY
@@ -110,3 +111,10 @@ def test_late_arrival_model_beats_constant(spark, data_root):
         F.avg((F.col("p_late") - F.col("arr_del15")) ** 2), F.avg((F.lit(p0) - F.col("arr_del15")) ** 2)
     ).first()
     assert mse < base
+
+
+def test_duplicates_are_counted_without_shuffling_wide_rows(spark):
+    lines = [{}, {"line_no": 1}, {"div1_airport": "X"}, {"div2_airport": "X"}, {"div1_airport": "X", "line_no": 9}]
+    found = count_exact_duplicates(raw_frame(spark, lines))
+    assert {r.scope: r.duplicate_rows for r in found.collect()} == {"flight_columns": 2, "all_columns": 1}
+    assert "hashpartitioning(file_name" not in found._jdf.queryExecution().executedPlan().toString()
