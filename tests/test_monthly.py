@@ -12,6 +12,7 @@ from rows import raw_frame
 from tarmac.operators.analytics import route_report_from_summary
 from tarmac.plans import jobs, reports
 from tarmac.plans.monthly import merge_new_rows, read_route_summary, refresh_route_summary
+from tarmac.plans.workspace import work_dir
 
 
 def files(path):
@@ -47,3 +48,18 @@ def test_summary_is_the_same_for_any_cutoff_and_answers_route_reports(spark, sma
     route = summary.where(summary.origin_airport_id != busiest[0].origin_airport_id).first()
     ends = route.origin_airport_id, route.dest_airport_id
     assert sorted_rows(route_report_from_summary(summary, *ends).collect()) == sorted_rows(reports.route_report(spark, small_dir, *ends).collect())
+
+
+def test_merges_stage_new_flights_as_parquet(spark, scratch):
+    def folders():
+        return set(Path(work_dir(spark).removeprefix("file:")).glob("added-flights-*"))
+
+    before = folders()
+    assert merge_new_rows(spark, f"{scratch}/cleaned", raw_frame(spark, [flight(1), flight(1), flight(2)])) == 2
+    (added,) = folders() - before
+    assert spark.read.parquet(str(added)).count() == 2
+
+
+def test_rollover_deals_lines_once(spark, small_dir):
+    plan = jobs.midnight_rollover(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
