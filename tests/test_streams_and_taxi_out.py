@@ -40,6 +40,21 @@ def test_days_are_final_once_the_watermark_has_passed_them(spark, scratch):
     assert sorted(map(tuple, current)) == [*days, (date(2024, 1, 10), 1), (date(2024, 1, 11), 1)]
 
 
+def test_a_batch_of_changes_takes_few_files(spark, scratch):
+    """However many partitions the state has: all files are read again whenever a day closes."""
+    flights = normalize_rows(clean_rows(raw_frame(spark, [{"dest_airport_id": k} for k in range(400)])))
+    flights.coalesce(1).write.parquet(f"{scratch}/landing")
+    few, many = spark.conf.get("spark.sql.shuffle.partitions"), 3 * spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", many)
+    try:
+        daily = route_daily_metrics(normalized_stream(spark, f"{scratch}/landing"))
+        run_live(daily, f"{scratch}/live", f"{scratch}/checkpoint", ["dest_airport_id", "flight_day"]).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", few)
+    assert len(list(Path(f"{scratch}/live/changelog").glob("_batch=0/part-*"))) <= many // 3
+    assert spark.read.parquet(f"{scratch}/live/changelog").count() == 400
+
+
 def test_months_between_two_flight_dates_are_not_read(spark):
     def flights(*days):
         return spark.createDataFrame([(d,) for d in days], "day string").selectExpr("cast(day as timestamp_ntz) as fl_date")
