@@ -151,3 +151,11 @@ def test_merge_is_idempotent(spark, scratch):
     assert merge_new_rows(spark, target, later) == 0
     stored = {r["op_carrier_fl_num"]: r["dep_delay_new"] for r in spark.read.parquet(target).collect()}
     assert stored == {1: 5.0, 2: 5.0, 3: 5.0}
+
+
+def test_lines_are_not_sorted_before_they_are_dealt_by_key(spark):
+    """A sort within each split of the input takes memory in proportion to the split."""
+    raw = raw_frame(spark, [{}, {"op_carrier_fl_num": 1}])
+    for rows in (clean_rows(raw), strict_clean_rows(raw)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "Sort" in plan and "Sort" not in plan.split("Exchange", 1)[1]
