@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import os
+from pathlib import Path
 
 import pytest
 from compare import sorted_rows
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from rows import BASE
 
 from tarmac.plans.jobs import clean_landed_csv
+from tarmac.plans.workspace import work_dir
 from tarmac.sources.landing_csv import scan_landing_csv
 from tarmac.streaming import feed
 
@@ -96,3 +98,12 @@ def test_width_comes_from_the_header(spark, scratch):
     land(scratch, "a.csv", 1000, [{}], note="," * 50_000)
     found = scan_landing_csv(spark, scratch)
     assert found.count() == 1 and found.first().dest == "BBB"
+
+
+def test_only_flight_columns_are_stored_of_a_file(spark, scratch):
+    """A note of random text, made up for the test, takes no room beside the file that holds it."""
+    land(f"{scratch}/landing", "a.csv", 1000, [{}], note=os.urandom(200_000).hex())
+    folder = Path(work_dir(spark).removeprefix("file:"))
+    before = set(folder.rglob("*.parquet"))
+    assert scan_landing_csv(spark, f"{scratch}/landing", multi_line=True).count() == 1
+    assert 0 < sum(path.stat().st_size for path in set(folder.rglob("*.parquet")) - before) < 100_000
