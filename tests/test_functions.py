@@ -116,3 +116,10 @@ def test_signed_delay(spark):
 def test_flag_repair(spark, flag, minutes, expected):
     df = spark.createDataFrame([(flag, minutes)], "f int, m double")
     assert df.select(repaired_flag(F.col("f"), F.col("m"))).first()[0] == expected
+
+
+def test_plain_city_names_are_cased_like_all_others(spark):
+    """Names made up for the test, on both sides of what counts as plain."""
+    names = ["DALLAS, tx", "st. louis, MO", "dallas/fort worth, TX", " new york, NY", "two  spaces", "nan", "NAN", "Nan", "break\n", "", "o'hare", "são paulo", None]
+    found = spark.createDataFrame([(n,) for n in names], "name string").select(standardize_city(F.col("name"))).collect()
+    assert [row[0] for row in found] == ["Dallas, Tx", "St. Louis, Mo", "Dallas/Fort Worth, Tx", "New York, Ny", "Two  Spaces", None, None, "Nan", "Break", "", "O'Hare", "São Paulo", None]
