@@ -55,6 +55,20 @@ def test_a_batch_of_changes_takes_few_files(spark, scratch):
     assert spark.read.parquet(f"{scratch}/live/changelog").count() == 400
 
 
+def test_a_batch_stores_few_partitions_of_state(spark, scratch):
+    """No more than can run at once, whatever the session's setting, which stays as it was."""
+    normalize_rows(clean_rows(raw_frame(spark, [{}]))).write.parquet(f"{scratch}/landing")
+    few, many = spark.conf.get("spark.sql.shuffle.partitions"), str(3 * spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.shuffle.partitions", many)
+    try:
+        daily = route_daily_metrics(normalized_stream(spark, f"{scratch}/landing"))
+        run_live(daily, f"{scratch}/live", f"{scratch}/checkpoint", ["dest_airport_id", "flight_day"]).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == many
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", few)
+    assert 0 < len(list(Path(f"{scratch}/checkpoint/state/0").glob("[0-9]*"))) <= int(many) // 3
+
+
 def test_months_between_two_flight_dates_are_not_read(spark):
     def flights(*days):
         return spark.createDataFrame([(d,) for d in days], "day string").selectExpr("cast(day as timestamp_ntz) as fl_date")
