@@ -12,6 +12,7 @@ from tarmac.operators.cleaning import clean_rows
 from tarmac.operators.distribution import taxi_out_by_origin
 from tarmac.operators.normalization import normalize_rows
 from tarmac.plans.jobs import in_flight_months
+from tarmac.streaming import ingest
 from tarmac.streaming.ingest import read_quarantine, streaming_quarantine
 from tarmac.streaming.live import latest_versions, normalized_stream, route_daily_metrics, run_live
 
@@ -26,6 +27,26 @@ def test_a_file_stored_twice_in_one_batch_adds_nothing(spark, scratch):
     assert [tuple(r)[1:] for r in read_quarantine(spark, paths[1]).collect()] == [(2, "duplicate_line", 1)]
 
 
+def test_a_quarantined_batch_is_dealt_to_as_many_tasks_as_can_run(spark, scratch, monkeypatch):
+    """And the lines' fates are settled once for both tables."""
+    partitions, seen, settle = "spark.sql.shuffle.partitions", [], ingest.pf.line_fates
+
+    def noted(keyed, **options):
+        seen.append(int(keyed.sparkSession.conf.get(partitions)))
+        return settle(keyed, **options)
+
+    monkeypatch.setattr(ingest.pf, "line_fates", noted)
+    raw_frame(spark, [{}]).write.parquet(f"{scratch}/landing")
+    few, cores = spark.conf.get(partitions), spark.sparkContext.defaultParallelism
+    spark.conf.set(partitions, str(3 * cores))
+    try:
+        paths = [f"{scratch}/{name}" for name in ("ledger", "quarantine", "checkpoint")]
+        streaming_quarantine(spark, f"{scratch}/landing", *paths).awaitTermination()
+    finally:
+        spark.conf.set(partitions, few)
+    assert len(seen) == 1 and seen[0] <= cores
+
+
 def test_days_are_final_once_the_watermark_has_passed_them(spark, scratch):
     for day in (1, 2, 3, 2, 10, 11):
         flights = normalize_rows(clean_rows(raw_frame(spark, [{"fl_date": f"1/{day}/2024 12:00:00 AM"}])))
