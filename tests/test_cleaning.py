@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.operators.cleaning import clean_rows, select_flight_columns
+from tarmac.operators.cleaning import clean_rows, dealt_by_key, select_flight_columns
 from tarmac.operators.normalization import normalize_rows, normalize_with_rollover
 from tarmac.operators.validation import ValidationError, collect_violations, validation_report
 from tarmac.plans.jobs import clean_flights_job, strict_clean_rows
@@ -153,6 +153,12 @@ def test_merge_is_idempotent(spark, scratch):
     assert stored == {1: 5.0, 2: 5.0, 3: 5.0}
 
 
+def test_few_lines_a_task_are_sorted_at_once(spark):
+    """Tasks are not merged until each sorts a core's share of all lines in memory."""
+    lines = dealt_by_key(raw_frame(spark, [{"op_carrier_fl_num": k} for k in range(50)]))
+    assert lines.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_lines_are_not_sorted_before_they_are_dealt_by_key(spark):
     """A sort within each split of the input takes memory in proportion to the split."""
     raw = raw_frame(spark, [{}, {"op_carrier_fl_num": 1}])
