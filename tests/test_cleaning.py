@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.cleaning import clean_rows, dealt_by_key, select_flight_columns
 from tarmac.operators.normalization import normalize_rows, normalize_with_rollover
 from tarmac.operators.validation import ValidationError, collect_violations, validation_report
+from tarmac.plans import monthly
 from tarmac.plans.jobs import clean_flights_job, strict_clean_rows
 from tarmac.plans.monthly import merge_new_rows
 from tarmac.schema import CLEAN_SCHEMA, FLIGHT_COLUMNS, NORMALIZED_COLUMNS
@@ -153,6 +154,14 @@ def test_merge_is_idempotent(spark, scratch):
     assert stored == {1: 5.0, 2: 5.0, 3: 5.0}
 
 
+def test_new_rows_are_staged_once(spark, scratch, monkeypatch):
+    """Each further copy of them is written, read and shuffled again."""
+    names, stage = [], monthly.staged
+    monkeypatch.setattr(monthly, "staged", lambda rows, name: names.append(name) or stage(rows, name))
+    assert merge_new_rows(spark, f"{scratch}/cleaned", raw_frame(spark, [{}, {"fl_date": "no date"}])) == 1
+    assert names == ["added-flights"]
+
+
 def test_few_lines_a_task_are_sorted_at_once(spark):
     """Tasks are not merged until each sorts a core's share of all lines in memory."""
     lines = dealt_by_key(raw_frame(spark, [{"op_carrier_fl_num": k} for k in range(50)]))
